@@ -100,7 +100,7 @@ class ConceptDictionary:
         """``value_json`` of the (last) entry for a concept looked up by name or uuid."""
         uuids = self.uuids_named(concept_name) or [concept_name]
         hits = F.filter(obs, lambda x: x["concept_uuid"].isin(uuids))
-        return F.element_at(hits, -1)["value_json"]
+        return F.try_element_at(hits, F.lit(-1))["value_json"]
 
     def number(self, obs: Column, concept_name: str) -> Column:
         return answer_number(self.entry_for(obs, concept_name))
