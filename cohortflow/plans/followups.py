@@ -216,19 +216,35 @@ def proposals(frame: DataFrame, rules: list[tuple[str, Column, Column, Column]])
 
 # --------------------------------------------------------------------------- antenatal rule
 
+def trigger_answer_flags(t: DataFrame, d: ConceptDictionary) -> DataFrame:
+    """The antenatal flags read from the trigger's own answers: anaemic, recommended, high risk."""
+    obs = F.col("observations")
+    return t.withColumns({
+        "anaemic": flag(d.number(obs, HB) < F.lit(SEVERE_ANAEMIA_BELOW)),
+        "recommended": flag(F.array_contains(d.coded(obs, ANM_RECOMMENDS), "Yes")),
+        "high_risk": flag(F.size(d.coded(obs, HIGH_RISK)) > 0),
+    })
+
+
+def antenatal_decisions(t: DataFrame) -> DataFrame:
+    """Branch conditions from the gate, the five flags and the two slot flags."""
+    escalate = ~F.col("qrt_slot_taken") & (
+        F.col("anaemic") | F.col("intervention") | F.col("recommended"))
+    return t.withColumns({
+        "propose_anc": F.col("is_open") & ~F.col("anc_slot_taken"),
+        "propose_qrt": F.col("is_open") & escalate,
+        "propose_home": F.col("is_open") & ~escalate & F.col("high_risk") & ~F.col("is_edit")
+        & ~F.col("intervention") & ~F.col("recommended"),
+    })
+
+
 def antenatal_frame(encounters: DataFrame, enrolments: DataFrame, concepts: DataFrame,
                     previous: dt.datetime | None, new: dt.datetime | None,
                     history: DataFrame | None = None) -> DataFrame:
     """Antenatal triggers with their gate, five risk flags, slot flags and branch conditions."""
     history = encounters if history is None else history
     d = ConceptDictionary.from_frame(concepts)
-    t = triggers(encounters, enrolments, ANC, previous, new)
-    obs = F.col("observations")
-    t = t.withColumns({
-        "anaemic": flag(d.number(obs, HB) < F.lit(SEVERE_ANAEMIA_BELOW)),
-        "recommended": flag(F.array_contains(d.coded(obs, ANM_RECOMMENDS), "Yes")),
-        "high_risk": flag(F.size(d.coded(obs, HIGH_RISK)) > 0),
-    })
+    t = trigger_answer_flags(triggers(encounters, enrolments, ANC, previous, new), d)
     interv = latest_observation(history, enrolments, concepts, INTERVENTION_REQUIRED, d).select(
         "program_enrolment_id",
         flag(F.array_contains("value_coded", "Yes")).alias("intervention"))
@@ -247,14 +263,7 @@ def antenatal_frame(encounters: DataFrame, enrolments: DataFrame, concepts: Data
     slots = month_slot_taken(history)
     t = _slot_flag(t, slots, ANC, F.to_date("M"), "anc_slot_taken")
     t = _slot_flag(t, slots, QRT_PW, month_start(F.col("T")), "qrt_slot_taken")
-    escalate = ~F.col("qrt_slot_taken") & (
-        F.col("anaemic") | F.col("intervention") | F.col("recommended"))
-    return t.withColumns({
-        "propose_anc": F.col("is_open") & ~F.col("anc_slot_taken"),
-        "propose_qrt": F.col("is_open") & escalate,
-        "propose_home": F.col("is_open") & ~escalate & F.col("high_risk") & ~F.col("is_edit")
-        & ~F.col("intervention") & ~F.col("recommended"),
-    })
+    return antenatal_decisions(t)
 
 
 def antenatal_rules(kinds: tuple[str, ...] = (ANC, QRT_PW, PW_HOME_VISIT)):
@@ -286,25 +295,17 @@ def antenatal_schedule(encounters: DataFrame, enrolments: DataFrame, concepts: D
 
 # --------------------------------------------------------------------------- growth rule
 
-def growth_frame(encounters: DataFrame, enrolments: DataFrame, individuals: DataFrame,
-                 concepts: DataFrame, previous: dt.datetime | None, new: dt.datetime | None,
-                 as_of: dt.date | Column, history: DataFrame | None = None) -> DataFrame:
-    """Growth triggers with the day-slot block, the age test and branch conditions.
+def growth_decisions(t: DataFrame, d: ConceptDictionary, as_of: dt.date | Column) -> DataFrame:
+    """Branch conditions from the trigger's answers, the day-slot block and the age test.
 
-    Exit, cancellation and enrolment voiding are ignored, as the rule does. ``as_of`` may be a
-    column (per-trigger reference date) or a date.
+    Needs ``blocked``, ``date_of_birth`` and ``observations``. ``as_of`` may be a column
+    (a per-trigger reference date) or a date.
     """
-    history = encounters if history is None else history
-    d = ConceptDictionary.from_frame(concepts)
-    t = triggers(encounters, enrolments, GROWTH_MONITORING, previous, new)
-    people = individuals.select(F.col("id").alias("enrolment_person"), "date_of_birth")
-    t = t.join(people, "enrolment_person", "left")
-    slots = day_slot_taken(history)
-    t = _slot_flag(t, slots, GROWTH_MONITORING, F.to_date("M"), "blocked")
     obs = F.col("observations")
     advice = d.coded(obs, TREATMENT_ADVICE)
     advice_present = flag(F.size(advice) > 0)
-    advice_home = flag((F.size(advice) == 1) & (F.try_element_at(advice, F.lit(1)) == TREATMENT_AT_HOME))
+    advice_home = flag((F.size(advice) == 1)
+                       & (F.try_element_at(advice, F.lit(1)) == TREATMENT_AT_HOME))
     status_sam = flag(d.text(obs, NUTRITIONAL_STATUS) == F.lit("SAM"))
     gf1 = flag(d.text(obs, GROWTH_FALTERING) == F.lit("GF1"))
     ref = as_of if isinstance(as_of, Column) else F.lit(as_of)
@@ -318,6 +319,23 @@ def growth_frame(encounters: DataFrame, enrolments: DataFrame, individuals: Data
     })
 
 
+def growth_frame(encounters: DataFrame, enrolments: DataFrame, individuals: DataFrame,
+                 concepts: DataFrame, previous: dt.datetime | None, new: dt.datetime | None,
+                 as_of: dt.date | Column, history: DataFrame | None = None) -> DataFrame:
+    """Growth triggers with the day-slot block, the age test and branch conditions.
+
+    Exit, cancellation and enrolment voiding are ignored, as the rule does.
+    """
+    history = encounters if history is None else history
+    d = ConceptDictionary.from_frame(concepts)
+    t = triggers(encounters, enrolments, GROWTH_MONITORING, previous, new)
+    people = individuals.select(F.col("id").alias("enrolment_person"), "date_of_birth")
+    t = t.join(people, "enrolment_person", "left")
+    slots = day_slot_taken(history)
+    t = _slot_flag(t, slots, GROWTH_MONITORING, F.to_date("M"), "blocked")
+    return growth_decisions(t, d, as_of)
+
+
 def growth_rules(kinds: tuple[str, ...] = (GROWTH_MONITORING, QRT_CHILD, CHILD_HOME_VISIT),
                  age_gates_all: bool = False):
     m, t = F.col("M"), F.col("T")

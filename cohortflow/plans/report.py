@@ -461,11 +461,14 @@ def growth_report_literal(t: Tables, as_of: dt.date) -> DataFrame:
 # --------------------------------------------------------------------------- refresh
 
 def changed_children(t: Tables, previous: dt.datetime | None,
-                     new: dt.datetime | None) -> DataFrame:
+                     new: dt.datetime | None,
+                     enrolment_lookup: DataFrame | None = None) -> DataFrame:
     """Person ids whose report rows a window touches, with the sources that named them.
 
     Changes in people (created or modified), child enrolments, growth visits (their own person
     and their enrolment's person) and admission records count, voided rows included.
+    ``enrolment_lookup`` (default: the enrolments of ``t``) resolves a changed visit's
+    enrolment to its person.
     """
     in_window = changed("last_modified_date_time", previous, new)
     pe = t.program_enrolment
@@ -475,8 +478,9 @@ def changed_children(t: Tables, previous: dt.datetime | None,
     enrol = child_enrolments(pe).filter(in_window).select("individual_id", F.lit(1).alias("src"))
     visits = t.child_growth_monitoring.filter(in_window).select("individual_id", "program_enrolment_id")
     visit_people = visits.select("individual_id", F.lit(2).alias("src"))
+    lookup = pe if enrolment_lookup is None else enrolment_lookup
     enr_people = visits.select(F.col("program_enrolment_id").alias("id")).distinct().join(
-        pe.select("id", "individual_id"), "id", "inner").select(
+        lookup.select("id", "individual_id"), "id", "inner").select(
         "individual_id", F.lit(2).alias("src"))
     adm = t.child_nrc_admission.filter(in_window).select("individual_id", F.lit(3).alias("src"))
     allc = people.unionByName(enrol).unionByName(visit_people).unionByName(enr_people) \
