@@ -303,3 +303,33 @@ LEFT JOIN LATERAL (
   ORDER BY v.encounter_date_time, v.uuid LIMIT 1
 ) f ON true
 """
+
+
+def _as_of_trigger(frame: str) -> str:
+    """The rule SQL with every history lookup cut at the trigger's own modification time."""
+    cut = frame.replace(
+        "AND v.last_modified_date_time > {previous} AND v.last_modified_date_time <= {new}", "")
+    for alias in ("v2", "dv", "s"):
+        cut = cut.replace(f"WHERE {alias}.program_enrolment_id = t.program_enrolment_id",
+                          f"WHERE {alias}.program_enrolment_id = t.program_enrolment_id "
+                          f"AND {alias}.last_modified_date_time <= t.last_modified_date_time")
+    cut = cut.replace("> {as_of}", "> CAST(t.last_modified_date_time AS DATE)")
+    cut = cut.replace(
+        "coalesce((SELECT list_contains(i.value_coded, 'Yes') FROM interv i\n"
+        "              WHERE i.program_enrolment_id = t.program_enrolment_id), false)",
+        f"""coalesce(list_contains(coalesce(
+      (SELECT dv2.value_coded FROM program_encounter v3 JOIN {DEC_VISITS} dv2 ON dv2.owner_id = v3.id
+       WHERE v3.program_enrolment_id = t.program_enrolment_id AND v3.is_voided = false
+         AND v3.encounter_date_time IS NOT NULL
+         AND v3.last_modified_date_time <= t.last_modified_date_time
+         AND dv2.concept_name = '{INTERVENTION}' AND len(dv2.value_coded) > 0
+       ORDER BY v3.encounter_date_time DESC, v3.id DESC LIMIT 1),
+      (SELECT de2.value_coded FROM {DEC_ENROLMENTS} de2 WHERE de2.owner_id = t.program_enrolment_id
+         AND de2.concept_name = '{INTERVENTION}' AND len(de2.value_coded) > 0)), 'Yes'), false)""")
+    cut = cut.replace("interv AS (" + LATEST_OBSERVATION_SQL + "),", "")
+    return cut
+
+
+STREAM_FOLLOW_UPS_SQL = (
+    "SELECT * FROM (" + _as_of_trigger(ANTENATAL_SCHEDULE_SQL) + ") a UNION ALL SELECT * FROM ("
+    + _as_of_trigger(GROWTH_SCHEDULE_SQL) + ") b")
