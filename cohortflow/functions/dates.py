@@ -6,9 +6,13 @@ shifted with day-time intervals so the clock time is kept.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = dt.datetime(1970, 1, 1)
+
 
 def month_start(c: Column) -> Column:
     """First day (a date) of the month of a date or timestamp."""
@@ -32,12 +36,26 @@ def add_days(ts: Column, days: int) -> Column:
     return ts + F.make_dt_interval(days=F.lit(days))
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A ``timestamp_ntz`` literal built from its text, so no time zone touches it."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def days_between(later: Column, earlier: Column) -> Column:
-    """``later - earlier`` in days as a fraction, to the microsecond."""
-    micros = F.unix_micros(later.cast("timestamp")) - F.unix_micros(earlier.cast("timestamp"))
+    """``later - earlier`` in days as a fraction, to the microsecond.
+
+    Computed on the wall-clock values, so the session time zone and its daylight-saving
+    shifts play no part.
+    """
+    micros = F.timestamp_diff("MICROSECOND", earlier, later)
     return micros.cast("double") / F.lit(86_400_000_000.0)
 
 
+def wall_clock_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a wall-clock time, ignoring time zones."""
+    return F.timestamp_diff("MICROSECOND", ntz_literal(EPOCH), ts)
+
+
 def hours_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in hours as a fraction, to the microsecond."""
     return days_between(later, earlier) * F.lit(24.0)

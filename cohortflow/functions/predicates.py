@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortflow.functions.dates import ntz_literal
+
 
 def live(df_or_prefix: str = "") -> Column:
     """Not soft-deleted. A null ``is_voided`` is not live."""
@@ -24,9 +26,9 @@ def changed(col: str | Column, previous: dt.datetime | None,
     c = F.col(col) if isinstance(col, str) else col
     cond = F.lit(True)
     if previous is not None:
-        cond = cond & (c > F.lit(previous))
+        cond = cond & (c > ntz_literal(previous))
     if new is not None:
-        cond = cond & (c <= F.lit(new))
+        cond = cond & (c <= ntz_literal(new))
     return cond
 
 

@@ -11,6 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.functions.dates import ntz_literal
+
 from cohortflow.sources.schemas import SOURCES
 
 
@@ -45,7 +47,7 @@ class Tables:
             self._frames[name] = read_table(self.spark, self.base_dir, name)
         df = self._frames[name]
         if self.cutoff is not None and "last_modified_date_time" in df.columns:
-            df = df.filter(F.col("last_modified_date_time") <= F.lit(self.cutoff))
+            df = df.filter(F.col("last_modified_date_time") <= ntz_literal(self.cutoff))
         return df
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortflow.functions.dates import month_start
+from cohortflow.functions.dates import month_start, wall_clock_micros
 from cohortflow.functions.observations import ConceptDictionary
 from cohortflow.functions.predicates import completed, flag, live
 from cohortflow.operators.sequence import next_event_at_or_after
@@ -37,10 +37,6 @@ from cohortflow.streaming.common import read_batches, run_available, stream_tabl
 DAY_MICROS = 86_400_000_000
 
 
-def _micros(c: Column) -> Column:
-    return F.unix_micros(c.cast("timestamp"))
-
-
 def _latest_versions(hist: DataFrame) -> DataFrame:
     cols = [f.name for f in PROGRAM_ENCOUNTER.fields]
     latest = hist.groupBy("id").agg(F.max(F.struct(
@@ -95,10 +91,10 @@ def antenatal_as_of(trig: DataFrame, history: DataFrame, enrolments: DataFrame,
     upto = Window.partitionBy("program_enrolment_id").orderBy("last_modified_date_time") \
         .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     running = answers.select(
-        "program_enrolment_id", (-_micros(F.col("last_modified_date_time"))).alias("ts"),
+        "program_enrolment_id", (-wall_clock_micros(F.col("last_modified_date_time"))).alias("ts"),
         F.max(F.struct("encounter_date_time", "id", "yes")).over(upto).alias("best"))
     keyed = t.select("id", "program_enrolment_id",
-                     (-_micros(F.col("last_modified_date_time"))).alias("ts"))
+                     (-wall_clock_micros(F.col("last_modified_date_time"))).alias("ts"))
     found = next_event_at_or_after(keyed, running, ["program_enrolment_id"], "ts", ["ts", "best"],
                                    "a", bucket_of=lambda c: F.floor(c / F.lit(DAY_MICROS)))
     own_n, own_t, own_c, own_p = _answer(d, fu.INTERVENTION_REQUIRED)
