@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow import params
@@ -245,24 +245,28 @@ def sam_episodes(cgm: DataFrame) -> DataFrame:
     """Runs of consecutive SAM visits per child enrolment, with the visit that ended each.
 
     Starts and ends of runs are found from each visit's neighbours; the k-th start of an
-    enrolment pairs with its k-th end. Only the start and end rows (one pair per episode) are
-    ranked, never the whole visit sequence.
+    enrolment pairs with its k-th end, so episodes are matched by a keyed join.
     """
     seq = _growth_sequence(cgm, F.col("weight_for_height_status").isNotNull(),
                            ["weight_for_height_status", "individual_id"])
     is_sam = F.col("weight_for_height_status") == SAM
     prev_sam = F.coalesce(F.col("prev_weight_for_height_status") == SAM, F.lit(False))
     next_sam = F.coalesce(F.col("next_weight_for_height_status") == SAM, F.lit(False))
-    by_pos = Window.partitionBy("program_enrolment_id").orderBy("seq_pos")
+    # Rank starts and ends within their enrolment with the bucketed sequence operator, so a
+    # long-followed enrolment is not ranked in one task.
     starts = seq.filter(is_sam & ~prev_sam).select(
-        "program_enrolment_id", "individual_id", F.col("seq_pos").alias("start_pos"),
-        F.col("encounter_date_time").alias("start_time")) \
-        .withColumn("episode_no", F.row_number().over(by_pos.orderBy("start_pos")))
+        "program_enrolment_id", "individual_id", "id", F.col("seq_pos").alias("start_pos"),
+        F.col("encounter_date_time").alias("start_time"))
+    starts = sequence_neighbours(starts, ["program_enrolment_id"], "start_time", "id", []) \
+        .select("program_enrolment_id", "individual_id", "start_pos", "start_time",
+                F.col("seq_pos").alias("episode_no"))
     ends = seq.filter(is_sam & ~next_sam).select(
-        "program_enrolment_id", F.col("seq_pos").alias("end_pos"),
+        "program_enrolment_id", "id", F.col("seq_pos").alias("end_pos"),
         F.col("encounter_date_time").alias("end_time"),
-        F.col("next_encounter_date_time").alias("recovered_time")) \
-        .withColumn("episode_no", F.row_number().over(by_pos.orderBy("end_pos")))
+        F.col("next_encounter_date_time").alias("recovered_time"))
+    ends = sequence_neighbours(ends, ["program_enrolment_id"], "end_time", "id", []) \
+        .select("program_enrolment_id", "end_pos", "end_time", "recovered_time",
+                F.col("seq_pos").alias("episode_no"))
     e = starts.join(ends, ["program_enrolment_id", "episode_no"], "inner")
     return e.select("program_enrolment_id", F.col("episode_no").cast("int"), "individual_id",
                     "start_time", "end_time",

@@ -136,9 +136,13 @@ def process_batch(spark: SparkSession, root: str, t: Tables, d: ConceptDictionar
     cols = [f.name for f in PROGRAM_ENCOUNTER.fields]
     write_batch(batch.select(*cols), root, "history", batch_id)
     this = spark.read.parquet(f"{root}/history/batch_id={batch_id}")
-    history = _latest_versions(read_batches(spark, root, "history", upto=batch_id))
     oldest = this.groupBy("program_enrolment_id").agg(
         F.min("last_modified_date_time").alias("_oldest"))
+    # Every fact a trigger needs belongs to its own enrolment, so only the history of the
+    # enrolments this batch touches is read back and de-duplicated.
+    stored = read_batches(spark, root, "history", upto=batch_id).join(
+        oldest.select("program_enrolment_id"), "program_enrolment_id", "left_semi")
+    history = _latest_versions(stored)
     affected = history.join(oldest, "program_enrolment_id", "inner").filter(
         F.col("last_modified_date_time") >= F.col("_oldest")).drop("_oldest")
     enrolments = t.program_enrolment
