@@ -47,3 +47,24 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the reliable checkpoint folder and return the re-read plan."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def scale_settings(input_bytes: int, target_partition_bytes: int = 256 * 1024 * 1024,
+                   min_shuffle_partitions: int = 200) -> dict[str, str]:
+    """Session settings for a run over ``input_bytes`` of Parquet on a cluster.
+
+    Shuffle partitions are sized so each holds about ``target_partition_bytes`` before AQE
+    coalesces small ones; skewed join partitions (one long-followed enrolment, one large
+    household) are split at run time; file splits keep scan tasks to a predictable size.
+    Apply with ``SparkSession.builder.config(map=scale_settings(n))``.
+    """
+    partitions = max(min_shuffle_partitions, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes // 2),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes // 2),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+    }

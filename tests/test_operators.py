@@ -106,3 +106,11 @@ def test_full_name_and_age(spark):
                      age_years(F.col("d"), F.lit(dt.date(2024, 3, 15))).alias("a"),
                      age_years(F.col("d"), F.lit(dt.date(2021, 2, 28))).alias("b")).collect()
     assert [(r["n"], r["a"], r["b"]) for r in rows] == [("A ", 5, 1), (" B  C", 4, 1)]
+
+
+def test_scale_settings_grow_with_input():
+    from cohortflow.session import scale_settings
+    small, big = scale_settings(10 * 2**30), scale_settings(100 * 2**40)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // (256 * 2**20)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
