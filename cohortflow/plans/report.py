@@ -317,9 +317,9 @@ def admission_after_response(program_enrolment: DataFrame, cgm: DataFrame,
     child's records never count; their order in time is not tested.
     """
     in_window = changed("last_modified_date_time", previous, new)
-    with_visit = child_enrolments(program_enrolment).join(
-        cgm.filter(completed()).select(F.col("program_enrolment_id").alias("id")),
-        "id", "left_semi").select(F.col("individual_id").alias("person")).distinct()
+    visited = cgm.filter(completed()).select(F.col("program_enrolment_id").alias("id")).distinct()
+    with_visit = child_enrolments(program_enrolment).join(visited, "id", "left_semi") \
+        .select(F.col("individual_id").alias("person")).distinct()
     responses = program_encounter.filter(
         (F.col("encounter_type") == F.lit(response_type)) & completed()).groupBy(
         F.col("individual_id").alias("person")).agg(
