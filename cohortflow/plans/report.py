@@ -9,8 +9,8 @@ Two modes exist:
   child enrolment, computed from that child's full history. A refresh for a change window
   recomputes only the children touched by the window and equals a full build at the new
   cutoff, however time is cut into windows.
-* **literal** (``literal_run`` and the ``*_literal`` jobs): the original insert-then-update
-  steps, each seeing only rows changed in its window, with their duplicate rows, blanking and
+* **literal** (``literal_run`` and the ``*_literal`` jobs): the step-by-step insert-then-update
+  procedure, each seeing only rows changed in its window, with their duplicate rows, blanking and
   window-limited facts.
 
 Every component is a DataFrame keyed by person id. Visit facts are first aggregated per

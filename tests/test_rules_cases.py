@@ -1,4 +1,4 @@
-"""Follow-up rules on hand-built visits: the rules' twenty published cases and edge cases.
+"""Follow-up rules on hand-built visits: the rules' twenty documented cases and edge cases.
 
 All people, enrolments, visits and answers here are made up for the tests. The clock is fixed:
 each trigger is due and done at 2024-03-15 10:00 and saved then, and as_of is 2024-03-15.
