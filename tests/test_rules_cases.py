@@ -106,7 +106,7 @@ ANTENATAL_CASES = [
 ]
 
 
-def test_antenatal_reference_cases(spark):
+def test_antenatal_documented_cases(spark):
     w = World()
     expected = {}
     for hb, rec, interv, risk, extra, want in ANTENATAL_CASES:
@@ -147,7 +147,7 @@ def _born(age_years):
 
 
 @pytest.mark.parametrize("age_gates_all", [False, True])
-def test_growth_reference_cases(spark, age_gates_all):
+def test_growth_documented_cases(spark, age_gates_all):
     w = World()
     expected = {}
     for age, advice, status, faltering, want, want_gated in GROWTH_CASES:
