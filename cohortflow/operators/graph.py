@@ -9,7 +9,7 @@ folder so the plan's lineage stays short and a lost executor recomputes one roun
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cohortflow.session import cut_lineage
@@ -39,19 +39,22 @@ def _small_star(e: DataFrame) -> DataFrame:
     return _canonical(out, "a", "b")
 
 
+def _state(e: DataFrame) -> Row:
+    return e.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo")), F.sum(F.col("lo") % 1000003)).first()
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
-                         src: str = "src", dst: str = "dst",
-                         max_rounds: int = 64) -> DataFrame:
-    """Label every node with the smallest node id of its component: (node, component)."""
+                         src: str = "src", dst: str = "dst") -> DataFrame:
+    """Label every node with the smallest node id of its component: (node, component).
+
+    Rounds go on until one changes no edge. Each component is then a star around its smallest
+    node, so every other node has exactly one edge and gets exactly one label.
+    """
     e = cut_lineage(_canonical(edges, src, dst))
-    for _ in range(max_rounds):
+    before, now = None, _state(e)
+    while now != before and now[0]:
         e = cut_lineage(_small_star(_large_star(e)))
-        # Converged when every edge points at a root: no edge's lower end has a lower neighbour.
-        roots_not_final = e.join(e.select(F.col("hi").alias("lo")), "lo", "left_semi")
-        if roots_not_final.limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+        before, now = now, _state(e)
     labels = e.select(F.col("hi").alias(node), F.col("lo").alias("component"))
     return (nodes.select(node).distinct()
             .join(labels, node, "left")
