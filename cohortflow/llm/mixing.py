@@ -2,8 +2,9 @@
 
 Every document of a source is expected in the mix equally often: the source's target over its
 size. The running sum of these expectations, shifted by one random offset, crosses a whole number
-once for each copy the document gets. Documents run in order of size, so long and short ones are
-taken evenly and the words taken stay within about one document of the target.
+once for each copy the document gets. Half of the documents run from short to long, then the others
+from long to short, so all lengths are taken evenly and what one half takes too much of, the other
+lacks.
 """
 
 from __future__ import annotations
@@ -56,7 +57,9 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int =
                                        F.lit(0)).cast("long").alias("size")))
     cell = ["source", "size", "strand"]
     rows = sizes.withColumn("strand", F.pmod(F.xxhash64("doc_id"), F.lit(_STRANDS)))
-    running = Window.partitionBy("source").orderBy("size", "strand")
+    falling = F.col("strand") % 2
+    running = Window.partitionBy("source").orderBy(
+        falling, F.when(falling == 0, F.col("size")).otherwise(-F.col("size")), "strand")
     cells = (rows.groupBy(cell).agg(F.count("*").alias("n"))
              .withColumn("before", F.sum("n").over(running) - F.col("n")))
     targets = source_targets(sizes, weights, most)
