@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cohortflow.llm.arrays import lists, mix, shingle_sets, slices
+from cohortflow.llm.blocks import deal_blocks
 from cohortflow.llm.tables import read
 from cohortflow.operators.graph import connected_components
 from cohortflow.session import cut_lineage
@@ -247,14 +248,7 @@ def near_copy_groups(docs: DataFrame, percent: int = MIN_PERCENT,
     stars = prefixes.join(heads.filter("n > 1"), "token").select("doc_id", "head").distinct()
     family = connected_components(able, stars, "doc_id", "doc_id", "head")
 
-    sizes = family.groupBy("component").agg(F.count("*").alias("n")).filter("n > 1")
-    blocks = F.ceil(F.col("n") / BLOCK_TEXTS).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    members = (able.join(family.join(sizes, "component").withColumn("blocks", blocks), "doc_id")
-               .withColumn("own", own)
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .withColumn("low", F.least("own", "other"))
-               .withColumn("high", F.greatest("own", "other")))
+    members = deal_blocks(able.join(family, "doc_id"), "component", "doc_id", BLOCK_TEXTS)
     links = (members.groupBy("component", "low", "high")
              .applyInArrow(_compare_block(percent), from_arrow_schema(_LINKS)))
     groups = connected_components(able, links, "doc_id")
