@@ -62,8 +62,8 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return _powers_to(base, 1 << (n - 1).bit_length())[:n]
 
 
-def slices(batches: Iterable[pa.RecordBatch], text: str = "text", rows: int = 4096,
-           size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], text: str = "text", rows: int = 2048,
+           size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``rows`` rows and about ``size`` bytes of text.
 
     A single longer text still comes whole, in a batch of its own.
