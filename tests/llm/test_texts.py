@@ -13,7 +13,7 @@ import pytest
 import sentencepiece
 
 from cohortflow.llm import (
-    fingerprints, language, licences, near_copies, passages, pieces, private_data, quality,
+    fingerprints, language, licences, near_copies, passages, pieces, private_data, text_quality,
 )
 
 WORDS = ["".join(random.Random(k).choices("abcdefghij", k=5)) for k in range(400)]
@@ -151,13 +151,13 @@ def test_languages_of_held_out_texts(spark, sf0001, docs, texts):
 def test_quality_of_held_out_texts(spark, sf0001, docs, texts):
     # The smallest tables have few labels; the next scale has enough.
     base = os.path.join(os.path.dirname(sf0001), "sf0.01")
-    scored = quality.quality_job(spark, base).filter("held_out")
+    scored = text_quality.quality_job(spark, base).filter("held_out")
     labels = spark.read.parquet(f"{base}/labels.parquet").select("doc_id", "quality")
     rows = scored.join(labels, "doc_id").collect()
     good, bad = ([r["score"] for r in rows if r["quality"] == q] for q in (1, 0))
     assert np.mean([g > b for g in good for b in bad]) > 0.95
     real = spark.read.parquet(f"{base}/documents.parquet")
-    odd = quality.score(docs, quality.fit(real, real)).collect()
+    odd = text_quality.score(docs, text_quality.fit(real, real)).collect()
     assert len(odd) == len(texts) and all(0 <= r["score"] <= 1 for r in odd)
 
 
