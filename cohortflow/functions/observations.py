@@ -31,28 +31,39 @@ def dedup_observations(obs: Column) -> Column:
     )
 
 
+def _answer(value_json: Column, kind: str) -> Column:
+    """The answer of a strict JSON object, read as the only element of a list.
+
+    In a list, text after the object or a second object cannot go unnoticed.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), value_json, F.lit("]")), f"ARRAY<STRUCT<answer: {kind}>>",
+                         {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 1, F.get(parsed, 0)["answer"])
+
+
 def answer_number(value_json: Column) -> Column:
     """The answer when it is a JSON number, else null (strings such as '12,5' or 'NA' too)."""
-    num = F.from_json(value_json, "answer DOUBLE")["answer"]
+    num = _answer(value_json, "DOUBLE")
     return F.when(~F.isnan(num) & (F.abs(num) != F.lit(float("inf"))), num)
 
 
 def answer_text(value_json: Column) -> Column:
     """The answer as text, unchanged; arrays come back as their JSON text."""
-    return F.from_json(value_json, "answer STRING")["answer"]
+    return _answer(value_json, "STRING")
 
 
 def answer_uuids(value_json: Column) -> Column:
     """The answer as a list of uuids: an array as given, or a single uuid as one element."""
-    arr = F.from_json(value_json, "answer ARRAY<STRING>")["answer"]
+    arr = _answer(value_json, "ARRAY<STRING>")
     single = answer_text(value_json)
     return F.when(arr.isNotNull(), arr).when(single.isNotNull(), F.array(single))
 
 
 def has_answer_key(value_json: Column) -> Column:
     """True when ``value_json`` is a JSON object with the key ``answer`` (its value may be null)."""
-    parsed = F.call_function("try_parse_json", value_json)
-    return F.call_function("try_variant_get", parsed, F.lit("$.answer")).isNotNull()
+    parsed = F.call_function("try_parse_json", F.concat(F.lit("["), value_json, F.lit("]")))
+    part = lambda path: F.call_function("try_variant_get", parsed, F.lit(path))
+    return part("$[0].answer").isNotNull() & part("$[1]").isNull()
 
 
 @dataclass

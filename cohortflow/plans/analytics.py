@@ -29,7 +29,6 @@ from cohortflow.operators.graph import connected_components
 from cohortflow.operators.sequence import next_event_at_or_after, sequence_neighbours
 from cohortflow.plans import followups
 from cohortflow.plans.report import child_enrolments, growth_report, village_enrichment
-from cohortflow.session import bounded_broadcast
 from cohortflow.sources.tables import Tables
 
 SAM = "SAM"
@@ -402,7 +401,7 @@ def household_roster(household: DataFrame, group_subject: DataFrame, individual:
     counts = m.groupBy("household_id").agg(
         F.count_distinct("person").alias("members"),
         _distinct_if(young, "person").alias("children_under_5"))
-    centre = bounded_broadcast(address.filter(live()).select(
+    centre = (address.filter(live()).select(
         F.col("uuid").alias("awc_name"), "awc"))
     centre = centre.groupBy("awc_name").agg(F.min("awc").alias("awc"))
     hh = household.filter(live()).select(F.col("id").alias("household_id"), "awc_name")
@@ -432,7 +431,7 @@ def family_clusters(individual: DataFrame, relationship: DataFrame, group_subjec
         mem.select((F.col("a") * 2).alias("src"), (F.col("hh") * 2 + 1).alias("dst")))
     nodes = people.select((F.col("pid") * 2).alias("node"))
     comp = connected_components(nodes, edges, "node", "src", "dst")
-    persons = comp.select((F.col("node") / 2).cast("long").alias("individual_id"), "component")
+    persons = comp.select(F.expr("node div 2").alias("individual_id"), "component")
     per = persons.groupBy("component").agg(F.min("individual_id").alias("cluster_id"),
                                            F.count(F.lit(1)).alias("cluster_size"))
     return persons.join(per, "component", "inner").select("individual_id", "cluster_id",

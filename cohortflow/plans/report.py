@@ -30,7 +30,7 @@ from cohortflow.functions.dates import month_start
 from cohortflow.functions.predicates import changed, changed_any, completed, live, yes_no
 from cohortflow.functions.text import full_name
 from cohortflow.operators.updates import append, empty_frame, update_from
-from cohortflow.session import bounded_broadcast, new_run_dir
+from cohortflow.session import new_run_dir
 from cohortflow.sources import snapshots
 from cohortflow.sources.schemas import (
     FLAG_COLUMNS,
@@ -243,7 +243,7 @@ def referral_flag(cgm: DataFrame, label: str = "Referred to CHC") -> DataFrame:
 
 def village_enrichment(individual: DataFrame, address: DataFrame) -> DataFrame:
     """Block, GP and village of every person from their live home address (type not checked)."""
-    addr = bounded_broadcast(address.filter(live()).select(
+    addr = (address.filter(live()).select(
         F.col("id").alias("address_id"), "block", "gp", "village_hamlet"))
     ind = individual.select(F.col("id").alias("beneficiary_id"), "address_id")
     return ind.join(addr, "address_id", "left").select(
@@ -260,7 +260,7 @@ def household_centre_enrichment(individual: DataFrame, group_subject: DataFrame,
     members = group_subject.filter(live()).select(
         F.col("member_subject_id").alias("person"), F.col("group_subject_id").alias("hh_id"))
     hh = household.filter(live()).select(F.col("id").alias("hh_id"), "awc_name")
-    centre = bounded_broadcast(address.filter(live()).select(
+    centre = (address.filter(live()).select(
         F.col("uuid").alias("awc_name"), "project_block", "sector", "awc"))
     cand = members.join(hh, "hh_id", "inner").join(centre, "awc_name", "left")
     best = cand.groupBy("person").agg(
@@ -343,7 +343,7 @@ def mother_lookup(individual: DataFrame, relationship: DataFrame,
                   relationship_type: DataFrame,
                   mother_types: tuple[str, ...] = ("Mother-Son", "Mother-Daughter")) -> DataFrame:
     """Each child's live mother through a live mother-to-child link; lowest mother id wins."""
-    types = bounded_broadcast(relationship_type.filter(F.col("name").isin(list(mother_types)))
+    types = (relationship_type.filter(F.col("name").isin(list(mother_types)))
                               .select(F.col("id").alias("relationship_type_id")).distinct())
     mothers = individual.filter(live()).select(
         F.col("id").alias("mother_id"),
@@ -506,14 +506,17 @@ def refresh_report(old: DataFrame, t: Tables, previous: dt.datetime, new: dt.dat
         F.col("individual_id").alias("beneficiary_id"))
     fresh = growth_report(tn, as_of, months, persons=touched)
     kept = old.join(touched, "beneficiary_id", "left_anti")
-    month_moved = old_as_of is None or (old_as_of.year, old_as_of.month) != (as_of.year, as_of.month)
-    if month_moved:
+    if month_start_of(old_as_of) != month_start_of(as_of):
         relapse = growth_report(tn, as_of, months).select("beneficiary_id", "relapse")
         kept = update_from(kept, relapse, "beneficiary_id", ["relapse"])
     kept = update_from(kept, geography(tn), "beneficiary_id", GEOGRAPHY_COLUMNS)
     return kept.select(*REPORT_NAMES).unionByName(fresh.select(*REPORT_NAMES))
 
 
+def month_start_of(day: dt.date | None) -> dt.date | None:
+    return day and day.replace(day=1)
+
+
 def refresh_stored_report(spark: SparkSession, t: Tables, root: str, new: dt.datetime,
                           as_of: dt.date) -> str:
     """Advance the report stored under ``root`` to cutoff ``new`` and return its folder.
@@ -527,7 +530,9 @@ def refresh_stored_report(spark: SparkSession, t: Tables, root: str, new: dt.dat
         report = growth_report(t.at(new), as_of)
         return snapshots.write_snapshot(report, root, 1, new, as_of)
     if entry["cutoff"] is not None and entry["cutoff"] >= new:
-        return entry["path"]
+        if month_start_of(entry["as_of"]) == month_start_of(as_of):
+            return entry["path"]
+        new = entry["cutoff"]       # no new rows, but relapse depends on the month of ``as_of``
     old = snapshots.read_snapshot(spark, entry["path"])
     report = refresh_report(old, t, entry["cutoff"], new, as_of, entry["as_of"])
     return snapshots.write_snapshot(report, root, entry["version"] + 1, new, as_of)

@@ -1,8 +1,8 @@
-"""Session helpers: where jobs write, and guarded broadcasts.
+"""Session helpers: where jobs write, and how plans are cut.
 
 Jobs write snapshots, proposals and streaming state under the shared folder the cluster names
-in ``spark.checkpoint.dir``. Only when that setting is absent (a local test session) do we
-create a folder of our own and register it.
+in ``spark.checkpoint.dir``. Only when that setting is absent do we register a folder of our own:
+one in the warehouse, or a temporary one in a local session.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -20,7 +19,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="cohortflow-")
+        if spark.sparkContext.master.startswith("local"):
+            root = tempfile.mkdtemp(prefix="cohortflow-")
+        else:       # executors share the warehouse, but no folder of this machine
+            root = f"{spark.conf.get('spark.sql.warehouse.dir')}/cohortflow-{uuid.uuid4().hex}"
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
@@ -32,17 +34,6 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/cohortflow/{job}/{uuid.uuid4().hex}"
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast ``df`` only after checking that it has at most ``max_rows`` rows.
-
-    Dictionaries (concepts, addresses, relationship types) are fixed in size, but the check
-    keeps a grown dictionary from being shipped to every executor; beyond the bound the
-    caller's join falls back to a shuffle join chosen by Spark.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the reliable checkpoint folder and return the re-read plan."""
     checkpoint_root(df.sparkSession)

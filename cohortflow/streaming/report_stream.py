@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from cohortflow import params
 from cohortflow.operators.updates import update_from
-from cohortflow.plans.report import changed_children, geography, growth_report
+from cohortflow.plans.report import changed_children, geography, growth_report, month_start_of
 from cohortflow.session import new_run_dir
 from cohortflow.sources import snapshots
 from cohortflow.sources.schemas import GEOGRAPHY_COLUMNS, REPORT_NAMES, SOURCES
@@ -84,6 +84,9 @@ def process_batch(spark: SparkSession, root: str, as_of: dt.date, batch: DataFra
         old = snapshots.read_snapshot(spark, prior["path"])
         fresh = growth_report(hist, as_of, persons=touched)
         kept = old.join(touched, "beneficiary_id", "left_anti")
+        if month_start_of(prior["as_of"]) != month_start_of(as_of):
+            relapse = growth_report(hist, as_of).select("beneficiary_id", "relapse")
+            kept = update_from(kept, relapse, "beneficiary_id", ["relapse"])
         kept = update_from(kept, geography(hist), "beneficiary_id", GEOGRAPHY_COLUMNS)
         report = kept.select(*REPORT_NAMES).unionByName(fresh.select(*REPORT_NAMES))
     snapshots.write_snapshot(report, root, batch_id + 1, None, as_of)

@@ -41,7 +41,7 @@ def process_batch(spark: SparkSession, root: str, enrolments: DataFrame, d: Conc
     write_batch(rows.select("id", F.explode("problems").alias("problem")), root, "problems",
                 batch_id)
     write_batch(rows.filter(~blocking & ~F.col("old")).select(*cols), root, "validated", batch_id)
-    write_batch(rows.filter(blocking).select(*cols, "problems"), root, "quarantine", batch_id)
+    write_batch(rows.filter(blocking & ~F.col("old")).select(*cols, "problems"), root, "quarantine", batch_id)
 
 
 def stream_validate_encounters(spark: SparkSession, base_dir: str, root: str,
