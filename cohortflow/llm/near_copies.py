@@ -39,7 +39,7 @@ from cohortflow.session import cut_lineage
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 ORDERS = 3                      # shingle orders under which a pair must pass the prefix filter
-BUCKET_SHINGLES = 8_000_000     # distinct shingles that one task counts, about
+BUCKET_SHINGLES = 2_000_000     # distinct shingles that one task counts, about
 BLOCK_TEXTS = 1500              # texts of one family in a block
 
 _INTS, _LONGS = pa.list_(pa.int32()), pa.list_(pa.int64())
@@ -63,7 +63,7 @@ def _send_shingles(words: int, bits: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
-        for number, batch in enumerate(slices(batches, rows=2048)):
+        for number, batch in enumerate(slices(batches, rows=512, size=1 << 20)):
             sets = shingle_sets(batch.column("text"), words)
             size = np.array([len(s) for s in sets], np.int32)
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
@@ -163,16 +163,20 @@ class _Postings:
     """The texts that hold each shingle, for a block of texts given as (text, shingle) pairs."""
 
     def __init__(self, text: np.ndarray, code: np.ndarray, texts: int, codes: int):
-        self.codes = np.split(code[np.argsort(text, kind="stable")],
-                              np.cumsum(np.bincount(text, minlength=texts))[:-1])
-        by_code = np.argsort(code, kind="stable")
-        self.texts = np.split(text[by_code], np.cumsum(np.bincount(code, minlength=codes))[:-1])
+        self.codes = code[np.argsort(text, kind="stable")].astype(np.int32)
+        self.text_ends = np.cumsum(np.bincount(text, minlength=texts))
+        self.texts = text[np.argsort(code, kind="stable")].astype(np.int32)
+        self.number = np.bincount(code, minlength=codes).astype(np.int32)
+        self.code_ends = np.cumsum(self.number)
         self.n = texts
 
     def shared_with(self, text: int) -> np.ndarray:
         """How many shingles of ``text`` each text of the block holds."""
-        found = [self.texts[c] for c in self.codes[text]]
-        return np.bincount(np.concatenate(found), minlength=self.n) if found else np.zeros(self.n, int)
+        codes = self.codes[self.text_ends[text - 1] if text else 0:self.text_ends[text]]
+        number = self.number[codes]
+        total = np.cumsum(number)
+        at = np.repeat(self.code_ends[codes] - total, number) + np.arange(total[-1] if len(total) else 0)
+        return np.bincount(self.texts[at], minlength=self.n)
 
 
 def _compare_block(percent: int):
