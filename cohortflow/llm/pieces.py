@@ -27,7 +27,7 @@ from cohortflow.llm.tables import read
 
 MODEL = "piece_bpe_32k.model"
 MARK = "▁"                # stands for a space in pieces
-_MOST_WORDS = 600_000          # encoded words that a worker remembers
+_MOST_WORDS = 350_000          # encoded words that a worker remembers
 
 
 class PieceCoder:
@@ -174,7 +174,7 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     model = _send(docs.sparkSession, model_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=2 << 20):
+        for batch in slices(batches, size=1 << 20):
             ids, size = _coder(model).encode(batch.column("text").to_pylist())
             column = lists(ids, size)
             if batch.column("text").null_count:
