@@ -242,11 +242,13 @@ def near_copy_groups(docs: DataFrame, percent: int = MIN_PERCENT,
     texts = cut_lineage(counted.groupBy("batch").applyInArrow(
         _find_prefixes(percent), from_arrow_schema(_TEXTS)))
 
-    # One text stands for all that have the same shingles.
+    # One text stands for all that have the same shingles, under their smallest id. Only some of them
+    # carry the shingles, not always the one with that id.
     copies = texts.groupBy("key_a", "key_b").agg(F.min("doc_id").alias("first_id"))
-    able = texts.filter("prefix > 0")
-    able = cut_lineage(able.groupBy("key_a", "key_b").agg(F.min_by(
-        F.struct("doc_id", "n_shingles", "prefix", "token", "df"), "doc_id").alias("t")).select("t.*"))
+    able = cut_lineage(texts.groupBy("key_a", "key_b").agg(
+        F.min("doc_id").alias("doc_id"),
+        F.max_by(F.struct("n_shingles", "prefix", "token", "df"), "prefix").alias("t"))
+        .filter("t.prefix > 0").select("doc_id", "t.*"))
     prefixes = able.select("doc_id", F.explode(F.slice("token", 1, F.col("prefix"))).alias("token"))
     heads = prefixes.groupBy("token").agg(F.min("doc_id").alias("head"), F.count("*").alias("n"))
     stars = prefixes.join(heads.filter("n > 1"), "token").select("doc_id", "head").distinct()

@@ -72,6 +72,14 @@ def test_near_copies_in_several_blocks(docs, monkeypatch):
     assert sorted(near_copies.near_copy_groups(docs).collect()) == whole
 
 
+def test_near_copies_in_falling_id_order(spark):
+    words = WORDS[:100]
+    rows = [(7, " ".join(words)), (5, " ".join(words)), (3, " ".join(words[:95])), (2, "another text")]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = {r["doc_id"]: r["component_id"] for r in near_copies.near_copy_groups(table).collect()}
+    assert found == {7: 3, 5: 3, 3: 3, 2: 2}
+
+
 def test_passages_of_over_fifty_words_are_found_and_others_left_alone(spark):
     rnd = random.Random(3)
     wide = ["".join(rnd.choices("klmnopqrst", k=6)) for _ in range(3000)]
