@@ -45,36 +45,42 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = MOST_COPIES,
-                seed: int = 0) -> DataFrame:
+                seed: int = 0, carried: tuple[str, ...] = ()) -> DataFrame:
     """Per row of ``doc_id``, ``source`` and ``text``: ``size`` in words, ``source_size``, ``target``, ``copies``, ``taken``.
 
     Words are runs of characters other than ASCII white space. Null texts have size 0; a null
     source is a source, last in order. ``taken`` counts the words of all copies. The same rows and
-    ``seed`` give the same mix.
+    ``seed`` give the same mix. Ids may be null or repeat: every row has its own copies, so what is
+    needed of ``docs`` afterwards is named in ``carried`` instead of joined by id.
     """
-    sizes = cut_lineage(docs.select(
+    measured = docs.select(
         "doc_id", "source", F.coalesce(F.regexp_count("text", F.lit("[^\\x20\\x09-\\x0D]+")),
-                                       F.lit(0)).cast("long").alias("size")))
-    cell = ["source", "size", "strand"]
-    rows = sizes.withColumn("strand", F.pmod(F.xxhash64("doc_id"), F.lit(_STRANDS)))
-    falling = F.col("strand") % 2
-    running = Window.partitionBy("source").orderBy(
-        falling, F.when(falling == 0, F.col("size")).otherwise(-F.col("size")), "strand")
-    cells = (rows.groupBy(cell).agg(F.count("*").alias("n"))
+                                       F.lit(0)).cast("long").alias("size"),
+        F.xxhash64("text").alias("text_hash"), *(F.col(c).alias(f"carried_{c}") for c in carried))
+    sizes = cut_lineage(measured.select("doc_id", "source", "size", "text_hash"))
+    # A struct equals another with nulls in the same places, so a null source joins too.
+    spread = F.when(F.col("doc_id").isNull(), F.col("text_hash")).otherwise(F.xxhash64("doc_id"))
+    cell = F.struct("source", "size", F.pmod(spread, F.lit(_STRANDS)).alias("strand"))
+    falling = F.col("cell.strand") % 2
+    running = Window.partitionBy("cell.source").orderBy(
+        falling, F.when(falling == 0, F.col("cell.size")).otherwise(-F.col("cell.size")), "cell.strand")
+    cells = (sizes.groupBy(cell.alias("cell")).agg(F.count("*").alias("n"))
              .withColumn("before", F.sum("n").over(running) - F.col("n")))
     targets = source_targets(sizes, weights, most)
-    cells = (cells.join(targets, cells["source"].eqNullSafe(targets["source"]))
-             .select(*(cells[c].alias(f"of_{c}") for c in cell), "before", "source_size", "target"))
+    cells = (cells.join(targets, cells["cell.source"].eqNullSafe(targets["source"]))
+             .select("cell", "before", "source_size", "target"))
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0)
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 20)) / (1 << 20)
-    place = F.col("before") + F.row_number().over(Window.partitionBy(cell).orderBy("doc_id"))
-    return (rows.join(cells, F.col("source").eqNullSafe(F.col("of_source"))
-                      & (F.col("size") == F.col("of_size")) & (F.col("strand") == F.col("of_strand")))
-            .withColumn("place", place).withColumn("expected", expected).withColumn("offset", offset)
+    number = F.row_number().over(Window.partitionBy("cell").orderBy("doc_id", "text_hash"))
+    return ((measured if carried else sizes).withColumn("cell", cell).withColumn("number", number)
+            .join(cells, "cell")
+            .withColumn("place", F.col("before") + F.col("number"))
+            .withColumn("expected", expected).withColumn("offset", offset)
             .withColumn("copies", F.floor(F.col("place") * F.col("expected") + F.col("offset"))
                         - F.floor((F.col("place") - 1) * F.col("expected") + F.col("offset")))
             .select("doc_id", "size", "source_size", "target",
-                    (F.col("copies") * F.col("size")).alias("taken"), "copies", "source"))
+                    (F.col("copies") * F.col("size")).alias("taken"), "copies", "source",
+                    *(F.col(f"carried_{c}").alias(c) for c in carried)))
 
 
 def mixing_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -27,10 +27,16 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are no near-copy of one with a smaller id."""
+    """Documents that are no near-copy of one with a smaller id, one row for each id.
+
+    Documents without an id all stay.
+    """
     groups = near_copies.near_copy_groups(docs)
     dropped = groups.filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    others = [c for c in docs.columns if c != "doc_id"]
+    kept = (docs.filter("doc_id is not null").join(dropped, "doc_id", "left_anti")
+            .groupBy("doc_id").agg(F.min(F.struct(*others)).alias("row")).select("doc_id", "row.*"))
+    return kept.select(*docs.columns).unionByName(docs.filter("doc_id is null"))
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +46,8 @@ def without_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def at_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it."""
-    mix = mixing.mix_sources(docs).filter("copies > 0").select("doc_id", "copies")
-    return (docs.join(mix, "doc_id")
+    others = tuple(c for c in docs.columns if c not in ("doc_id", "source"))
+    return (mixing.mix_sources(docs, carried=others).filter("copies > 0")
             .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
             .select(*docs.columns))
 

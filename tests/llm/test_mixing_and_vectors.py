@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from cohortflow.llm import mixing, near_vectors
 
 
@@ -45,6 +47,26 @@ def test_targets_and_words_taken(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_rows_without_an_id_or_with_a_repeated_one_are_mixed_once(spark):
+    rows = [(None if i < 20 else 7 if i < 40 else i, "a" if i % 2 else None, f"text {i}") for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    copies = Counter({(r["doc_id"], r["source"], r["text"]): r["copies"]
+                      for r in mixing.mix_sources(docs, carried=("text",)).collect()})
+    mixed = Counter(map(tuple, corpus_pipeline.at_target_weights(spark, docs, "").collect()))
+    assert len(copies) == 100 and mixed == +copies
+    assert sum(mixed.values()) == pytest.approx(100, abs=2)
+    assert any(doc_id is None for doc_id, _, _ in mixed)
+
+
+def test_one_row_of_each_near_copy_group_stays(spark):
+    words = [f"w{k}" for k in range(100)]
+    rows = [(5, " ".join(words)), (3, " ".join(words[:95])), (3, " ".join(words[:95])), (None, "no id"),
+            (None, "none either"), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs, "").collect()
+    assert Counter(map(tuple, kept)) == Counter([rows[1], *rows[3:]])
+
+
 def test_near_vectors_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "BLOCK_VECTORS", 50)
     rng = np.random.default_rng(0)
