@@ -23,7 +23,7 @@ from cohortflow.functions.dates import (
     month_start,
     whole_months,
 )
-from cohortflow.functions.observations import ConceptDictionary
+from cohortflow.functions.observations import Questions
 from cohortflow.functions.predicates import completed, live
 from cohortflow.operators.graph import connected_components
 from cohortflow.operators.sequence import next_event_at_or_after, sequence_neighbours
@@ -343,7 +343,7 @@ def pregnancy_anc_summary(encounters: DataFrame, enrolments: DataFrame) -> DataF
 
 def anaemia_monthly(encounters: DataFrame, concepts: DataFrame) -> DataFrame:
     """Monthly haemoglobin readings, severe anaemia visits and women affected."""
-    d = ConceptDictionary.from_frame(concepts)
+    d = Questions.from_frame(concepts, followups.HB)
     v = encounters.filter((F.col("encounter_type") == followups.ANC) & live() & completed()) \
         .dropDuplicates(["id"]).select(
         "id", "individual_id", "encounter_date_time",
@@ -359,7 +359,7 @@ def anaemia_monthly(encounters: DataFrame, concepts: DataFrame) -> DataFrame:
 def high_risk_pregnancy_register(encounters: DataFrame, enrolments: DataFrame,
                                  concepts: DataFrame) -> DataFrame:
     """Open, live pregnancies with latest Hb, intervention answer, risk conditions, last ANC."""
-    d = ConceptDictionary.from_frame(concepts)
+    d = Questions.from_frame(concepts, *followups.ANTENATAL_QUESTIONS)
     open_ = followups.open_enrolments(enrolments, encounters).join(
         enrolments.filter(live()).select(F.col("id").alias("program_enrolment_id")),
         "program_enrolment_id", "left_semi")

@@ -36,7 +36,7 @@ from cohortflow.functions.dates import (
     month_start,
     next_month_start,
 )
-from cohortflow.functions.observations import ConceptDictionary, dedup_observations
+from cohortflow.functions.observations import Questions, decoded_entries, dedup_observations
 from cohortflow.functions.predicates import changed, completed, flag, live
 from cohortflow.operators.history import latest_per_key
 from cohortflow.operators.sequence import next_event_at_or_after
@@ -63,6 +63,9 @@ NUTRITIONAL_STATUS = "Nutritional Status"
 GROWTH_FALTERING = "Growth Faltering"
 TREATMENT_AT_HOME = "Treatment at home"
 
+ANTENATAL_QUESTIONS = (HB, ANM_RECOMMENDS, INTERVENTION_REQUIRED, HIGH_RISK)
+GROWTH_QUESTIONS = (TREATMENT_ADVICE, NUTRITIONAL_STATUS, GROWTH_FALTERING)
+
 SEVERE_ANAEMIA_BELOW = 7.0
 ROUTINE_AGE_LIMIT_YEARS = 5
 
@@ -78,18 +81,10 @@ def decode_observations(encounters: DataFrame, concepts: DataFrame) -> DataFrame
     Each visit id is decoded once; a concept repeated in a list keeps its last entry; coded
     answers become answer names in list order, unknown answer uuids dropped.
     """
-    d = ConceptDictionary.from_frame(concepts)
-    names, types = d.name_map(), d.type_map()
     enc = encounters.select("id", "observations").dropDuplicates(["id"])
-    entries = enc.select(F.col("id").alias("encounter_id"),
-                         F.inline_outer(dedup_observations(F.col("observations"))))
-    entries = entries.filter(F.map_contains_key(names, F.col("concept_uuid")))
-    dtype = types[F.col("concept_uuid")]
-    number, text, coded = d.typed_value(F.col("value_json"), dtype)
-    return entries.select(
-        "encounter_id", "concept_uuid", names[F.col("concept_uuid")].alias("concept_name"),
-        dtype.alias("data_type"), number.alias("value_number"), text.alias("value_text"),
-        coded.alias("value_coded"))
+    entries = enc.select(F.col("id").alias("encounter_id"), F.inline(dedup_observations(F.col("observations"))))
+    return decoded_entries(entries, ["encounter_id"], concepts).select(
+        "encounter_id", "concept_uuid", "concept_name", "data_type", "value_number", "value_text", "value_coded")
 
 
 def open_enrolments(enrolments: DataFrame, history: DataFrame,
@@ -130,19 +125,17 @@ def latest_completed_visit(history: DataFrame) -> DataFrame:
 
 def latest_observation(history: DataFrame, enrolments: DataFrame, concepts: DataFrame,
                        concept_name: str = INTERVENTION_REQUIRED,
-                       d: ConceptDictionary | None = None) -> DataFrame:
+                       d: Questions | None = None) -> DataFrame:
     """Per enrolment, the newest present value of a concept over its live completed visits.
 
     Falls back to the enrolment's own observations (source_visit_id null). A value is present
     when it is not null and not an empty list. Visits are not limited to those before any
     trigger.
     """
-    d = d or ConceptDictionary.from_frame(concepts)
-    uuids = d.uuids_named(concept_name) or [concept_name]
-    dtype = F.lit(d.types.get(uuids[0]))
+    d = d or Questions.from_frame(concepts, concept_name)
 
     def values(obs: Column) -> tuple[Column, Column, Column, Column]:
-        number, text, coded = d.typed_value(d.entry_for(obs, concept_name), dtype)
+        number, text, coded = d.typed_value(obs, concept_name)
         present = number.isNotNull() | text.isNotNull() | (F.size(coded) > 0)
         return number, text, coded, flag(present)
 
@@ -216,7 +209,7 @@ def proposals(frame: DataFrame, rules: list[tuple[str, Column, Column, Column]])
 
 # --------------------------------------------------------------------------- antenatal rule
 
-def trigger_answer_flags(t: DataFrame, d: ConceptDictionary) -> DataFrame:
+def trigger_answer_flags(t: DataFrame, d: Questions) -> DataFrame:
     """The antenatal flags read from the trigger's own answers: anaemic, recommended, high risk."""
     obs = F.col("observations")
     return t.withColumns({
@@ -243,7 +236,7 @@ def antenatal_frame(encounters: DataFrame, enrolments: DataFrame, concepts: Data
                     history: DataFrame | None = None) -> DataFrame:
     """Antenatal triggers with their gate, five risk flags, slot flags and branch conditions."""
     history = encounters if history is None else history
-    d = ConceptDictionary.from_frame(concepts)
+    d = Questions.from_frame(concepts, *ANTENATAL_QUESTIONS)
     t = trigger_answer_flags(triggers(encounters, enrolments, ANC, previous, new), d)
     interv = latest_observation(history, enrolments, concepts, INTERVENTION_REQUIRED, d).select(
         "program_enrolment_id",
@@ -295,7 +288,7 @@ def antenatal_schedule(encounters: DataFrame, enrolments: DataFrame, concepts: D
 
 # --------------------------------------------------------------------------- growth rule
 
-def growth_decisions(t: DataFrame, d: ConceptDictionary, as_of: dt.date | Column) -> DataFrame:
+def growth_decisions(t: DataFrame, d: Questions, as_of: dt.date | Column) -> DataFrame:
     """Branch conditions from the trigger's answers, the day-slot block and the age test.
 
     Needs ``blocked``, ``date_of_birth`` and ``observations``. ``as_of`` may be a column
@@ -327,7 +320,7 @@ def growth_frame(encounters: DataFrame, enrolments: DataFrame, individuals: Data
     Exit, cancellation and enrolment voiding are ignored, as the rule does.
     """
     history = encounters if history is None else history
-    d = ConceptDictionary.from_frame(concepts)
+    d = Questions.from_frame(concepts, *GROWTH_QUESTIONS)
     t = triggers(encounters, enrolments, GROWTH_MONITORING, previous, new)
     people = individuals.select(F.col("id").alias("enrolment_person"), "date_of_birth")
     t = t.join(people, "enrolment_person", "left")

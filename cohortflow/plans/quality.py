@@ -10,11 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.functions.observations import (
-    ConceptDictionary,
-    answer_number,
-    has_answer_key,
-)
+from cohortflow.functions.observations import answer_number, has_answer_key
 from cohortflow.functions.predicates import completed
 from cohortflow.session import cut_lineage, new_run_dir
 from cohortflow.sources.tables import Tables
@@ -36,6 +32,8 @@ PROBLEMS = [
     "null_observations", "unknown_concept", "repeated_concept", "malformed_value",
     "non_numeric_value", "completed_and_cancelled",
 ]
+# Those found in single entries of a visit's observations.
+ENTRY_PROBLEMS = ["unknown_concept", "malformed_value", "non_numeric_value"]
 # Problems that do not keep a row out of the clean table: copies are cleaned by keeping one,
 # and a repeated concept is resolved by keeping its last entry.
 NON_BLOCKING = {"repeated_row", "repeated_concept"}
@@ -43,20 +41,19 @@ NON_BLOCKING = {"repeated_row", "repeated_concept"}
 
 def observation_profile(encounters: DataFrame, concepts: DataFrame) -> DataFrame:
     """Per concept used in visit observations: entries, visits, unparseable, range, values."""
-    d = ConceptDictionary.from_frame(concepts)
-    names = d.name_map()
     enc = encounters.select("id", "observations").dropDuplicates(["id"])
     e = enc.select("id", F.inline(F.coalesce(
         F.col("observations"), F.array().cast(enc.schema["observations"].dataType))))
     num = answer_number(F.col("value_json"))
-    return e.groupBy("concept_uuid").agg(
+    names = concepts.select(F.col("uuid").alias("concept_uuid"), F.col("name").alias("concept_name"))
+    profile = e.groupBy("concept_uuid").agg(
         F.count(F.lit(1)).alias("entries"), F.count_distinct("id").alias("encounters"),
         F.count(F.when(~has_answer_key(F.col("value_json")), 1)).alias("unparseable"),
         F.min(num).alias("min_number"), F.max(num).alias("max_number"),
-        F.count_distinct("value_json").alias("distinct_values")) \
-        .select("concept_uuid", F.try_element_at(names, F.col("concept_uuid")).alias("concept_name"),
-                "entries", "encounters", "unparseable", "min_number", "max_number",
-                "distinct_values")
+        F.count_distinct("value_json").alias("distinct_values"))
+    return profile.join(names, "concept_uuid", "left").select(
+        "concept_uuid", "concept_name", "entries", "encounters", "unparseable", "min_number", "max_number",
+        "distinct_values")
 
 
 def reference_integrity_check(t: Tables) -> DataFrame:
@@ -93,20 +90,35 @@ def reference_integrity_check(t: Tables) -> DataFrame:
 def encounter_problems(encounters: DataFrame, enrolments: DataFrame,
                        concepts: DataFrame) -> DataFrame:
     """Visit rows, one per id, with ``problems``: the array of problem names found."""
-    d = ConceptDictionary.from_frame(concepts)
-    names, types = d.name_map(), d.type_map()
     copies = encounters.groupBy("id").agg(F.count(F.lit(1)).alias("copies"))
     rows = encounters.dropDuplicates(["id"]).join(copies, "id", "inner")
     enr = enrolments.select(F.col("id").alias("program_enrolment_id"),
                             F.col("individual_id").alias("enrolment_person"),
                             F.col("program").alias("enrolment_program"), F.lit(True).alias("known"))
     rows = rows.join(enr, "program_enrolment_id", "left")
-    return rows.withColumn("problems", problem_list(names, types)).drop(
-        "enrolment_person", "enrolment_program", "known")
+    rows = rows.join(entry_problems(rows, concepts), "id", "left")
+    return rows.withColumn("problems", problem_list()).drop(
+        "enrolment_person", "enrolment_program", "known", *ENTRY_PROBLEMS)
 
 
-def problem_list(names: Column, types: Column) -> Column:
-    """The problems of one joined visit row (needs ``copies``, ``known`` and enrolment columns)."""
+def entry_problems(rows: DataFrame, concepts: DataFrame) -> DataFrame:
+    """Per visit id with observations, whether any entry has each of ``ENTRY_PROBLEMS``."""
+    known = concepts.select(F.col("uuid").alias("concept_uuid"), "data_type")
+    entries = rows.select("id", F.inline("observations")).join(known, "concept_uuid", "left")
+    readable = has_answer_key(F.col("value_json"))
+    entries = entries.select("id", F.col("data_type").isNull().alias("unknown_concept"),
+                             (F.col("data_type") == "Numeric").alias("numeric"), readable.alias("readable"),
+                             F.when(F.col("data_type") == "Numeric", answer_number(F.col("value_json"))).alias("n"))
+    return entries.groupBy("id").agg(
+        F.bool_or("unknown_concept").alias("unknown_concept"), F.bool_or(~F.col("readable")).alias("malformed_value"),
+        F.bool_or(F.col("numeric") & F.col("readable") & F.col("n").isNull()).alias("non_numeric_value"))
+
+
+def problem_list() -> Column:
+    """The problems of one joined visit row.
+
+    Needs ``copies``, ``known``, the enrolment columns and those of ``entry_problems``.
+    """
     obs = F.col("observations")
     required = F.create_map(*[x for k, v in TYPE_PROGRAM.items() for x in (F.lit(k), F.lit(v))])
     need = F.try_element_at(required, F.col("encounter_type"))
@@ -118,13 +130,11 @@ def problem_list(names: Column, types: Column) -> Column:
         "type_not_in_program": known & need.isNotNull()
         & ~F.col("enrolment_program").eqNullSafe(need),
         "null_observations": obs.isNull(),
-        "unknown_concept": F.exists(obs, lambda o: ~F.map_contains_key(names, o["concept_uuid"])),
+        "unknown_concept": F.col("unknown_concept"),
         "repeated_concept": F.size(obs) > F.size(F.array_distinct(
             F.transform(obs, lambda o: o["concept_uuid"]))),
-        "malformed_value": F.exists(obs, lambda o: ~has_answer_key(o["value_json"])),
-        "non_numeric_value": F.exists(obs, lambda o: F.coalesce(
-            F.try_element_at(types, o["concept_uuid"]) == F.lit("Numeric"), F.lit(False))
-            & has_answer_key(o["value_json"]) & answer_number(o["value_json"]).isNull()),
+        "malformed_value": F.col("malformed_value"),
+        "non_numeric_value": F.col("non_numeric_value"),
         "completed_and_cancelled": completed() & F.col("cancel_date_time").isNotNull(),
     }
     return F.array_compact(F.array(*[

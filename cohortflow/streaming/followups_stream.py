@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import month_start, wall_clock_micros
-from cohortflow.functions.observations import ConceptDictionary
+from cohortflow.functions.observations import Questions
 from cohortflow.functions.predicates import completed, flag, live
 from cohortflow.operators.sequence import next_event_at_or_after
 from cohortflow.plans import followups as fu
@@ -61,7 +61,7 @@ def _seen_slot(t: DataFrame, slots: DataFrame, kind: str, slot: Column, name: st
 
 
 def antenatal_as_of(trig: DataFrame, history: DataFrame, enrolments: DataFrame,
-                    d: ConceptDictionary) -> DataFrame:
+                    d: Questions) -> DataFrame:
     """Antenatal triggers with every fact taken as of the trigger's modification time."""
     t = fu.trigger_answer_flags(trig, d)
     closed = history.filter((F.col("encounter_type") == fu.DELIVERY) & live() & completed()) \
@@ -113,16 +113,14 @@ def antenatal_as_of(trig: DataFrame, history: DataFrame, enrolments: DataFrame,
     return fu.antenatal_decisions(t)
 
 
-def _answer(d: ConceptDictionary, concept: str):
-    uuids = d.uuids_named(concept) or [concept]
-    number, text, coded = d.typed_value(d.entry_for(F.col("observations"), concept),
-                                        F.lit(d.types.get(uuids[0])))
+def _answer(d: Questions, concept: str):
+    number, text, coded = d.typed_value(F.col("observations"), concept)
     present = flag(number.isNotNull() | text.isNotNull() | (F.size(coded) > 0))
     return number, text, coded, present
 
 
 def growth_as_of(trig: DataFrame, history: DataFrame, individuals: DataFrame,
-                 d: ConceptDictionary) -> DataFrame:
+                 d: Questions) -> DataFrame:
     """Growth triggers with the day-slot block as of the trigger and its own reference date."""
     people = individuals.select(F.col("id").alias("enrolment_person"), "date_of_birth")
     t = trig.join(people, "enrolment_person", "left")
@@ -131,7 +129,7 @@ def growth_as_of(trig: DataFrame, history: DataFrame, individuals: DataFrame,
     return fu.growth_decisions(t, d, F.to_date("last_modified_date_time"))
 
 
-def process_batch(spark: SparkSession, root: str, t: Tables, d: ConceptDictionary,
+def process_batch(spark: SparkSession, root: str, t: Tables, d: Questions,
                   batch: DataFrame, batch_id: int) -> None:
     cols = [f.name for f in PROGRAM_ENCOUNTER.fields]
     write_batch(batch.select(*cols), root, "history", batch_id)
@@ -159,7 +157,7 @@ def stream_follow_ups(spark: SparkSession, base_dir: str, root: str,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the follow-up stream over all visits available; return the current proposals."""
     t = Tables(spark, base_dir)
-    d = ConceptDictionary.from_frame(t.concept)
+    d = Questions.from_frame(t.concept, *fu.ANTENATAL_QUESTIONS, *fu.GROWTH_QUESTIONS)
     stream = stream_table(spark, base_dir, "program_encounter", max_files_per_trigger)
     run_available(stream, lambda df, i: process_batch(spark, root, t, d, df, i),
                   f"{root}/_checkpoint")

@@ -11,14 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.functions.observations import ConceptDictionary
-from cohortflow.plans.quality import NON_BLOCKING, problem_list
+from cohortflow.plans.quality import NON_BLOCKING, entry_problems, problem_list
 from cohortflow.session import new_run_dir
 from cohortflow.sources.tables import Tables
 from cohortflow.streaming.common import read_batches, run_available, stream_table, write_batch
 
 
-def process_batch(spark: SparkSession, root: str, enrolments: DataFrame, d: ConceptDictionary,
+def process_batch(spark: SparkSession, root: str, enrolments: DataFrame, concepts: DataFrame,
                   batch: DataFrame, batch_id: int) -> None:
     write_batch(batch.select("id").distinct(), root, "seen", batch_id)
     earlier = read_batches(spark, root, "seen", before=batch_id)
@@ -33,9 +32,9 @@ def process_batch(spark: SparkSession, root: str, enrolments: DataFrame, d: Conc
     enr = enrolments.select(F.col("id").alias("program_enrolment_id"),
                             F.col("individual_id").alias("enrolment_person"),
                             F.col("program").alias("enrolment_program"), F.lit(True).alias("known"))
-    rows = batch.dropDuplicates(["id"]).join(copies, "id", "inner") \
-        .join(enr, "program_enrolment_id", "left") \
-        .withColumn("problems", problem_list(d.name_map(), d.type_map()))
+    first = batch.dropDuplicates(["id"])
+    rows = first.join(copies, "id", "inner").join(enr, "program_enrolment_id", "left") \
+        .join(entry_problems(first, concepts), "id", "left").withColumn("problems", problem_list())
     blocking = F.size(F.filter("problems", lambda p: ~p.isin(list(NON_BLOCKING)))) > 0
     cols = batch.columns
     write_batch(rows.select("id", F.explode("problems").alias("problem")), root, "problems",
@@ -48,9 +47,8 @@ def stream_validate_encounters(spark: SparkSession, base_dir: str, root: str,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Validate every visit row available under ``base_dir``; return the (id, problem) set."""
     t = Tables(spark, base_dir)
-    d = ConceptDictionary.from_frame(t.concept)
     stream = stream_table(spark, base_dir, "program_encounter", max_files_per_trigger)
-    run_available(stream, lambda df, i: process_batch(spark, root, t.program_enrolment, d, df, i),
+    run_available(stream, lambda df, i: process_batch(spark, root, t.program_enrolment, t.concept, df, i),
                   f"{root}/_checkpoint")
     return read_batches(spark, root, "problems").select("id", "problem").distinct()
 
