@@ -41,7 +41,7 @@ from cohortflow.functions.predicates import changed, completed, flag, live
 from cohortflow.operators.history import latest_per_key
 from cohortflow.operators.sequence import next_event_at_or_after
 from cohortflow.plans.report import household_centre_enrichment
-from cohortflow.session import new_run_dir
+from cohortflow.session import stored
 from cohortflow.sources.tables import Tables
 
 # Visit types, programmes and question names the rules read, spelled as the forms store them.
@@ -480,17 +480,10 @@ def antenatal_home_visit_job(spark: SparkSession, sf_dir: str) -> DataFrame:
                               (PW_HOME_VISIT,))
 
 
-def _written(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
-    """Write a job's rows to a fresh folder under the checkpoint root and read them back."""
-    path = f"{new_run_dir(spark, job)}/rows"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def antenatal_schedule_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = Tables(spark, sf_dir)
     rows = antenatal_schedule(t.program_encounter, t.program_enrolment, t.concept, P, N)
-    return _written(spark, rows, "antenatal_proposals")
+    return stored(rows, "antenatal_proposals")
 
 
 def growth_next_visit_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -515,7 +508,7 @@ def growth_schedule_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = Tables(spark, sf_dir)
     rows = growth_schedule(t.program_encounter, t.program_enrolment, t.individual, t.concept,
                            P, N, AS_OF)
-    return _written(spark, rows, "growth_proposals")
+    return stored(rows, "growth_proposals")
 
 
 def growth_schedule_age_gated_job(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -527,7 +520,7 @@ def growth_schedule_age_gated_job(spark: SparkSession, sf_dir: str) -> DataFrame
 def proposal_sink_dedup_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = Tables(spark, sf_dir)
     rows = sink_dedup(all_proposals(t, P, N, AS_OF), t.program_encounter)
-    return _written(spark, rows, "deduplicated_proposals")
+    return stored(rows, "deduplicated_proposals")
 
 
 def centre_worklist_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from cohortflow.functions.dates import month_start
 from cohortflow.functions.predicates import changed, changed_any, completed, live, yes_no
 from cohortflow.functions.text import full_name
 from cohortflow.operators.updates import append, empty_frame, update_from
-from cohortflow.session import new_run_dir
+from cohortflow.session import new_run_dir, stored
 from cohortflow.sources import snapshots
 from cohortflow.sources.schemas import (
     FLAG_COLUMNS,
@@ -77,6 +77,7 @@ MEASUREMENT_SOURCE = {
     "availing_athr_under_cmam": "availing_athr_under_cmam",
     "received_additional_thr_mspy": "received_additional_thr_mspy",
 }
+FACT_COLUMNS = [c for c in REPORT_NAMES if c not in GEOGRAPHY_COLUMNS]
 STATUS_SOURCE = ["weight_for_age_status", "weight_for_height_status", "height_for_age_status"]
 
 
@@ -250,9 +251,8 @@ def village_enrichment(individual: DataFrame, address: DataFrame) -> DataFrame:
         "beneficiary_id", "block", "gp", "village_hamlet")
 
 
-def household_centre_enrichment(individual: DataFrame, group_subject: DataFrame,
-                                household: DataFrame, address: DataFrame) -> DataFrame:
-    """Household id and centre (project, sector, AWC) of every person; lowest live household wins.
+def household_centres(group_subject: DataFrame, household: DataFrame, address: DataFrame) -> DataFrame:
+    """Household id and centre of every member (``person``) of a live household; the lowest id wins.
 
     Goes person -> live membership -> live household -> live centre address whose uuid equals
     the household's AWC field exactly.
@@ -263,20 +263,23 @@ def household_centre_enrichment(individual: DataFrame, group_subject: DataFrame,
     centre = (address.filter(live()).select(
         F.col("uuid").alias("awc_name"), "project_block", "sector", "awc"))
     cand = members.join(hh, "hh_id", "inner").join(centre, "awc_name", "left")
-    best = cand.groupBy("person").agg(
-        F.min(F.struct("hh_id", "project_block", "sector", "awc")).alias("c"))
+    return cand.groupBy("person").agg(
+        F.min(F.struct("hh_id", "project_block", "sector", "awc")).alias("c")).select("person", "c.*")
+
+
+def household_centre_enrichment(individual: DataFrame, group_subject: DataFrame,
+                                household: DataFrame, address: DataFrame) -> DataFrame:
+    """Household id and centre (project, sector, AWC) of every person; lowest live household wins."""
     ind = individual.select(F.col("id").alias("beneficiary_id"))
-    return ind.join(best, ind["beneficiary_id"] == best["person"], "left").select(
-        "beneficiary_id", F.col("c")["hh_id"].alias("hh_id"),
-        F.col("c")["project_block"].alias("project_block"),
-        F.col("c")["sector"].alias("sector"), F.col("c")["awc"].alias("awc"))
+    centres = household_centres(group_subject, household, address)
+    return ind.join(centres, ind["beneficiary_id"] == centres["person"], "left").drop("person")
 
 
 def geography(t: Tables) -> DataFrame:
     """Village and centre columns of every person."""
     village = village_enrichment(t.individual, t.address)
-    centre = household_centre_enrichment(t.individual, t.group_subject, t.household, t.address)
-    return village.join(centre, "beneficiary_id", "inner")
+    centres = household_centres(t.group_subject, t.household, t.address)
+    return village.join(centres, village["beneficiary_id"] == centres["person"], "left").drop("person")
 
 
 def identity_refresh(individual: DataFrame, program_enrolment: DataFrame,
@@ -357,12 +360,26 @@ def mother_lookup(individual: DataFrame, relationship: DataFrame,
 
 # --------------------------------------------------------------------------- stable build
 
-def growth_report(t: Tables, as_of: dt.date, months: int = params.DEFAULT_RELAPSE_MONTHS,
-                  persons: DataFrame | None = None) -> DataFrame:
+def growth_report(t: Tables, as_of: dt.date,
+                  months: int = params.DEFAULT_RELAPSE_MONTHS) -> DataFrame:
     """The stable report: one row per live child with a live, dated child enrolment.
 
-    All facts come from the child's full history at the sources' cutoff. ``persons`` (a
-    one-column frame of person ids named ``beneficiary_id``) limits the build to those
+    All facts come from the child's full history at the sources' cutoff.
+    """
+    return with_geography(child_facts(t, as_of, months), t)
+
+
+def with_geography(facts: DataFrame, t: Tables) -> DataFrame:
+    """The report: the facts of each child with their village and centre as they stand."""
+    report = facts.join(geography(t), "beneficiary_id", "left")
+    return report.select(*[F.col(c).cast(REPORT_SCHEMA[c].dataType).alias(c) for c in REPORT_NAMES])
+
+
+def child_facts(t: Tables, as_of: dt.date, months: int = params.DEFAULT_RELAPSE_MONTHS,
+                persons: DataFrame | None = None) -> DataFrame:
+    """All report columns but geography, one row per child.
+
+    ``persons`` (a one-column frame of person ids named ``beneficiary_id``) limits the build to those
     children, which is how a refresh recomputes only what changed.
     """
     ind = t.individual
@@ -371,10 +388,8 @@ def growth_report(t: Tables, as_of: dt.date, months: int = params.DEFAULT_RELAPS
         F.col("id").alias("program_enrolment_id"), F.col("individual_id").alias("person"))
     people = ind.filter(live())
     if persons is not None:
-        keys = persons.select(F.col("beneficiary_id").alias("person")).distinct()
-        enr = enr.join(keys, "person", "left_semi")
-        people = people.join(keys.select(F.col("person").alias("id")), "id", "left_semi")
-    enr = enr.join(people.select(F.col("id").alias("person")), "person", "left_semi")
+        enr = enr.join(persons.withColumnRenamed("beneficiary_id", "person"), "person", "left_semi")
+        people = people.join(persons.withColumnRenamed("beneficiary_id", "id"), "id", "left_semi")
 
     b = relapse_boundary(as_of, months)
     visits = t.child_growth_monitoring.filter(live() & completed())
@@ -390,7 +405,7 @@ def growth_report(t: Tables, as_of: dt.date, months: int = params.DEFAULT_RELAPS
         F.max(F.coalesce(sam & (F.col("encounter_date_time") < b), F.lit(False))).alias("before"),
         F.max(F.coalesce(sam & (F.col("encounter_date_time") >= b), F.lit(False))).alias("after"),
     )
-    per_person = enr.join(per_enrolment, "program_enrolment_id", "inner").groupBy("person").agg(
+    per_person = enr.join(per_enrolment, "program_enrolment_id", "left").groupBy("person").agg(
         F.max("latest").alias("latest"), F.max("last_sam").alias("last_sam"),
         F.max("last_mam").alias("last_mam"),
         F.max(F.col("before") & ~F.col("after")).alias("relapsed"))
@@ -398,17 +413,10 @@ def growth_report(t: Tables, as_of: dt.date, months: int = params.DEFAULT_RELAPS
     adm = t.child_nrc_admission.filter(live()).groupBy(F.col("individual_id").alias("person")).agg(
         F.max(F.when(F.col("admission_status") == ADMITTED, 1).otherwise(0)).cast("string")
         .alias("admitted_to_nrc_before"))
-
-    roster = people.join(enr.select(F.col("person").alias("id")).distinct(), "id", "left_semi") \
-        .select(*identity_columns(people))
-    geo = geography(t)
-    if persons is not None:
-        geo = geo.join(roster.select("beneficiary_id"), "beneficiary_id", "left_semi")
-
-    j = (roster
-         .join(per_person, roster["beneficiary_id"] == per_person["person"], "left").drop("person")
-         .join(adm, roster["beneficiary_id"] == adm["person"], "left").drop("person")
-         .join(geo, "beneficiary_id", "left"))
+    # Each child with an enrolment has a row in ``per_person``, measured or not.
+    roster = people.select(*identity_columns(people))
+    j = (roster.join(per_person, roster["beneficiary_id"] == per_person["person"], "inner").drop("person")
+         .join(adm, roster["beneficiary_id"] == adm["person"], "left").drop("person"))
     cols = {
         "nutritional_status": F.lit(None).cast("string"),
         "relapse": F.when(F.coalesce(F.col("relapsed"), F.lit(False)), F.lit("Yes"))
@@ -418,7 +426,7 @@ def growth_report(t: Tables, as_of: dt.date, months: int = params.DEFAULT_RELAPS
     }
     cols.update(_measurement_from("latest"))
     return j.select(*[(cols[c] if c in cols else F.col(c)).cast(REPORT_SCHEMA[c].dataType).alias(c)
-                      for c in REPORT_NAMES])
+                      for c in FACT_COLUMNS])
 
 
 # --------------------------------------------------------------------------- literal runs
@@ -461,12 +469,23 @@ def growth_report_literal(t: Tables, as_of: dt.date) -> DataFrame:
 # --------------------------------------------------------------------------- refresh
 
 def changed_children(t: Tables, previous: dt.datetime | None,
-                     new: dt.datetime | None,
-                     enrolment_lookup: DataFrame | None = None) -> DataFrame:
+                     new: dt.datetime | None) -> DataFrame:
     """Person ids whose report rows a window touches, with the sources that named them.
 
     Changes in people (created or modified), child enrolments, growth visits (their own person
     and their enrolment's person) and admission records count, voided rows included.
+    """
+    labels = F.array(*[F.lit(x) for x in ["individual", "enrolment", "visit", "admission"]])
+    agg = named_children(t, previous, new).groupBy("individual_id").agg(F.collect_set("src").alias("srcs"))
+    return agg.select(
+        "individual_id",
+        F.transform(F.array_sort("srcs"), lambda i: labels[i]).alias("sources"))
+
+
+def named_children(t: Tables, previous: dt.datetime | None, new: dt.datetime | None,
+                   enrolment_lookup: DataFrame | None = None) -> DataFrame:
+    """Person ids named by changed rows, once for each, with the number of their source.
+
     ``enrolment_lookup`` (default: the enrolments of ``t``) resolves a changed visit's
     enrolment to its person.
     """
@@ -483,13 +502,8 @@ def changed_children(t: Tables, previous: dt.datetime | None,
         lookup.select("id", "individual_id"), "id", "inner").select(
         "individual_id", F.lit(2).alias("src"))
     adm = t.child_nrc_admission.filter(in_window).select("individual_id", F.lit(3).alias("src"))
-    allc = people.unionByName(enrol).unionByName(visit_people).unionByName(enr_people) \
+    return people.unionByName(enrol).unionByName(visit_people).unionByName(enr_people) \
         .unionByName(adm).filter(F.col("individual_id").isNotNull())
-    labels = F.array(*[F.lit(x) for x in ["individual", "enrolment", "visit", "admission"]])
-    agg = allc.groupBy("individual_id").agg(F.collect_set("src").alias("srcs"))
-    return agg.select(
-        "individual_id",
-        F.transform(F.array_sort("srcs"), lambda i: labels[i]).alias("sources"))
 
 
 def refresh_report(old: DataFrame, t: Tables, previous: dt.datetime, new: dt.datetime,
@@ -497,20 +511,26 @@ def refresh_report(old: DataFrame, t: Tables, previous: dt.datetime, new: dt.dat
                    months: int = params.DEFAULT_RELAPSE_MONTHS) -> DataFrame:
     """The stable report at ``new`` from the stored report at ``previous``.
 
-    Children touched by the window are recomputed from their full history at ``new`` and
-    replace their old rows; geography is refreshed for everyone (it has no window), and the
-    relapse flag for everyone when ``as_of`` moved to another month.
+    Children touched by the window are found once, and their ids stored for the steps that need them.
+    """
+    touched = stored(named_children(t, previous, new).select(
+        F.col("individual_id").alias("beneficiary_id")).distinct(), "changed_children")
+    return renewed_report(old, t.at(new), touched, as_of, old_as_of, months)
+
+
+def renewed_report(old: DataFrame, t: Tables, touched: DataFrame, as_of: dt.date,
+                   old_as_of: dt.date | None, months: int = params.DEFAULT_RELAPSE_MONTHS) -> DataFrame:
+    """``old`` with the children in ``touched`` recomputed from their full history in ``t``.
+
+    Geography is renewed for everyone (an address or household concerns people who did not change),
+    and the relapse flag for everyone when ``as_of`` moved to another month.
     """
-    tn = t.at(new)
-    touched = changed_children(t, previous, new).select(
-        F.col("individual_id").alias("beneficiary_id"))
-    fresh = growth_report(tn, as_of, months, persons=touched)
-    kept = old.join(touched, "beneficiary_id", "left_anti")
+    kept = old.select(*FACT_COLUMNS).join(touched, "beneficiary_id", "left_anti")
     if month_start_of(old_as_of) != month_start_of(as_of):
-        relapse = growth_report(tn, as_of, months).select("beneficiary_id", "relapse")
+        relapse = child_facts(t, as_of, months).select("beneficiary_id", "relapse")
         kept = update_from(kept, relapse, "beneficiary_id", ["relapse"])
-    kept = update_from(kept, geography(tn), "beneficiary_id", GEOGRAPHY_COLUMNS)
-    return kept.select(*REPORT_NAMES).unionByName(fresh.select(*REPORT_NAMES))
+    fresh = child_facts(t, as_of, months, persons=touched)
+    return with_geography(kept.select(*FACT_COLUMNS).unionByName(fresh), t)
 
 
 def month_start_of(day: dt.date | None) -> dt.date | None:

@@ -34,6 +34,16 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/cohortflow/{job}/{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written to a fresh folder of ``job`` and read back, so that later steps share the rows.
+
+    Spark knows the size of a written table and so joins a small one without a shuffle.
+    """
+    path = f"{new_run_dir(df.sparkSession, job)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the reliable checkpoint folder and return the re-read plan."""
     checkpoint_root(df.sparkSession)

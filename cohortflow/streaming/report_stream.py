@@ -24,16 +24,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow import params
-from cohortflow.operators.updates import update_from
-from cohortflow.plans.report import changed_children, geography, growth_report, month_start_of
-from cohortflow.session import new_run_dir
+from cohortflow.plans.report import growth_report, month_start_of, named_children, renewed_report
+from cohortflow.session import new_run_dir, stored
 from cohortflow.sources import snapshots
-from cohortflow.sources.schemas import GEOGRAPHY_COLUMNS, REPORT_NAMES, SOURCES
+from cohortflow.sources.schemas import SOURCES
 from cohortflow.sources.tables import Tables
 from cohortflow.streaming.common import read_batches, run_available, stream_table, write_batch
 
 REPORT_SOURCES = ["individual", "program_enrolment", "child_growth_monitoring",
                   "child_nrc_admission", "address", "group_subject", "household"]
+# Report versions between those of two batches, for months that begin without new rows.
+RENEWALS = 1000
 
 
 def tagged_union(spark: SparkSession, base_dir: str,
@@ -75,32 +76,36 @@ def process_batch(spark: SparkSession, root: str, as_of: dt.date, batch: DataFra
         batch_frames[name] = spark.read.parquet(f"{root}/history/{name}/batch_id={batch_id}")
     current = Tables(spark, frames=batch_frames)
     hist = history_tables(spark, root, batch_id)
-    touched = changed_children(current, None, None, enrolment_lookup=hist.program_enrolment) \
-        .select(F.col("individual_id").alias("beneficiary_id"))
-    prior = snapshots.latest_entry(spark, root, max_version=batch_id)
+    touched = named_children(current, None, None, enrolment_lookup=hist.program_enrolment) \
+        .select(F.col("individual_id").alias("beneficiary_id")).distinct()
+    version = (batch_id + 1) * RENEWALS
+    prior = snapshots.latest_entry(spark, root, max_version=version - 1)
     if prior is None:
         report = growth_report(hist, as_of)
     else:
         old = snapshots.read_snapshot(spark, prior["path"])
-        fresh = growth_report(hist, as_of, persons=touched)
-        kept = old.join(touched, "beneficiary_id", "left_anti")
-        if month_start_of(prior["as_of"]) != month_start_of(as_of):
-            relapse = growth_report(hist, as_of).select("beneficiary_id", "relapse")
-            kept = update_from(kept, relapse, "beneficiary_id", ["relapse"])
-        kept = update_from(kept, geography(hist), "beneficiary_id", GEOGRAPHY_COLUMNS)
-        report = kept.select(*REPORT_NAMES).unionByName(fresh.select(*REPORT_NAMES))
-    snapshots.write_snapshot(report, root, batch_id + 1, None, as_of)
+        report = renewed_report(old, hist, stored(touched, "changed_children"), as_of, prior["as_of"])
+    snapshots.write_snapshot(report, root, version, None, as_of)
 
 
 def stream_report_refresh(spark: SparkSession, base_dir: str, root: str,
                           as_of: dt.date = params.DEFAULT_AS_OF,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Run the report stream over everything available under ``base_dir``; return the report."""
+    """Run the report stream over everything available under ``base_dir``; return the report.
+
+    When ``as_of`` has moved to another month and no row came since, the newest version is renewed too.
+    """
     stream = tagged_union(spark, base_dir, max_files_per_trigger)
     run_available(stream, lambda df, i: process_batch(spark, root, as_of, df, i),
                   f"{root}/_checkpoint")
     entry = snapshots.latest_entry(spark, root)
-    return snapshots.read_snapshot(spark, entry["path"])
+    report = snapshots.read_snapshot(spark, entry["path"])
+    if month_start_of(entry["as_of"]) == month_start_of(as_of):
+        return report
+    hist = history_tables(spark, root, entry["version"] // RENEWALS - 1)
+    report = renewed_report(report, hist, report.select("beneficiary_id").limit(0), as_of, entry["as_of"])
+    return snapshots.read_snapshot(
+        spark, snapshots.write_snapshot(report, root, entry["version"] + 1, None, as_of))
 
 
 def stream_report_refresh_job(spark: SparkSession, sf_dir: str) -> DataFrame:
