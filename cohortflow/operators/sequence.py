@@ -64,9 +64,9 @@ def next_event_at_or_after(left: DataFrame, right: DataFrame, keys: list[str], t
 
     ``right_fields`` must start with ``ts`` and then tie-breakers; the first right row is the
     least struct of them. Adds the struct column ``name`` (null when none follows). An as-of
-    join without pairing rows: left and right rows are interleaved, a suffix minimum runs
-    within each (key, day) bucket, and later days come from a suffix minimum over the
-    per-bucket summary.
+    join without pairing rows: left and right rows are interleaved, and from the latest row back a running
+    minimum gives the next right row, first within each (key, day) bucket and then over the
+    per-bucket summary for later days. Both take time in proportion to their rows.
     """
     bucket_of = bucket_of or (lambda c: F.to_date(c))
     lcols = left.columns
@@ -81,11 +81,12 @@ def next_event_at_or_after(left: DataFrame, right: DataFrame, keys: list[str], t
         F.col(ts).alias("_ts"), F.lit(False).alias("_is_left"), r_struct.alias("_r"),
     )
     u = l_side.unionByName(r_side).withColumn("_bkt", bucket_of(F.col("_ts")))
-    suffix = (Window.partitionBy(*keys, "_bkt").orderBy("_ts")
-              .rangeBetween(Window.currentRow, Window.unboundedFollowing))
-    u = u.withColumn("_same_bucket", F.min("_r").over(suffix))
+    back = (Window.partitionBy(*keys, "_bkt").orderBy(F.col("_ts").desc())
+            .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    u = u.withColumn("_same_bucket", F.min("_r").over(back))
     summary = u.groupBy(*keys, "_bkt").agg(F.min("_r").alias("_bucket_min"))
-    later = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(1, Window.unboundedFollowing)
+    later = (Window.partitionBy(*keys).orderBy(F.col("_bkt").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
     summary = summary.select(*keys, "_bkt", F.min("_bucket_min").over(later).alias("_later"))
     lefts = u.filter(F.col("_is_left")).join(summary, [*keys, "_bkt"], "inner")
     return lefts.select(
