@@ -32,19 +32,19 @@ from cohortflow.plans import followups as fu
 from cohortflow.session import new_run_dir
 from cohortflow.sources.schemas import PROGRAM_ENCOUNTER
 from cohortflow.sources.tables import Tables
-from cohortflow.streaming.common import read_batches, run_available, stream_table, write_batch
+from cohortflow.streaming.common import (
+    latest_versions,
+    read_batches,
+    read_history,
+    run_available,
+    stream_table,
+    write_batch,
+    write_history,
+)
 
 DAY_MICROS = 86_400_000_000
 
 
-def _latest_versions(hist: DataFrame) -> DataFrame:
-    cols = [f.name for f in PROGRAM_ENCOUNTER.fields]
-    latest = hist.groupBy("id").agg(F.max(F.struct(
-        F.col("last_modified_date_time").alias("_o0"), F.col("batch_id").alias("_o1"),
-        *[c for c in cols if c != "id"])).alias("r"))
-    return latest.select("id", *[F.col("r")[c].alias(c) for c in cols if c != "id"])
-
-
 def _slot_since(history: DataFrame, slot: Column, cond: Column) -> DataFrame:
     """Per (enrolment, type, slot), the earliest modification time at which it was taken."""
     return history.filter(cond & F.col("earliest_visit_date_time").isNotNull()).groupBy(
@@ -132,15 +132,14 @@ def growth_as_of(trig: DataFrame, history: DataFrame, individuals: DataFrame,
 def process_batch(spark: SparkSession, root: str, t: Tables, d: Questions,
                   batch: DataFrame, batch_id: int) -> None:
     cols = [f.name for f in PROGRAM_ENCOUNTER.fields]
-    write_batch(batch.select(*cols), root, "history", batch_id)
+    write_history(batch.select(*cols), root, "history", batch_id, "program_enrolment_id")
     this = spark.read.parquet(f"{root}/history/batch_id={batch_id}")
     oldest = this.groupBy("program_enrolment_id").agg(
         F.min("last_modified_date_time").alias("_oldest"))
     # Every fact a trigger needs belongs to its own enrolment, so only the history of the
     # enrolments this batch touches is read back and de-duplicated.
-    stored = read_batches(spark, root, "history", upto=batch_id).join(
-        oldest.select("program_enrolment_id"), "program_enrolment_id", "left_semi")
-    history = _latest_versions(stored)
+    history = latest_versions(
+        read_history(spark, root, "history", oldest, "program_enrolment_id", batch_id), cols)
     affected = history.join(oldest, "program_enrolment_id", "inner").filter(
         F.col("last_modified_date_time") >= F.col("_oldest")).drop("_oldest")
     enrolments = t.program_enrolment

@@ -29,10 +29,19 @@ from cohortflow.session import new_run_dir, stored
 from cohortflow.sources import snapshots
 from cohortflow.sources.schemas import SOURCES
 from cohortflow.sources.tables import Tables
-from cohortflow.streaming.common import read_batches, run_available, stream_table, write_batch
+from cohortflow.streaming.common import (
+    latest_versions,
+    read_batches,
+    read_history,
+    run_available,
+    stream_table,
+    write_batch,
+    write_history,
+)
 
 REPORT_SOURCES = ["individual", "program_enrolment", "child_growth_monitoring",
                   "child_nrc_admission", "address", "group_subject", "household"]
+VISITS = "child_growth_monitoring"
 # Report versions between those of two batches, for months that begin without new rows.
 RENEWALS = 1000
 
@@ -53,18 +62,20 @@ def history_tables(spark: SparkSession, root: str, upto: int) -> Tables:
     frames = {}
     for name in REPORT_SOURCES:
         df = read_batches(spark, root, f"history/{name}", upto=upto)
-        cols = [f.name for f in SOURCES[name].fields]
-        if df is None:
-            frames[name] = spark.createDataFrame([], SOURCES[name])
-            continue
-        latest = df.groupBy("id").agg(F.max(F.struct(
-            F.col("last_modified_date_time").alias("_o0"), F.col("batch_id").alias("_o1"),
-            *[c for c in cols if c != "id"])).alias("r"))
-        frames[name] = latest.select("id", *[F.col("r")[c].alias(c) for c in cols if c != "id"]) \
-            .select(*cols)
+        frames[name] = (spark.createDataFrame([], SOURCES[name]) if df is None
+                        else latest_versions(df, SOURCES[name].names))
     return Tables(spark, frames=frames)
 
 
+def with_visits_of(t: Tables, root: str, upto: int, touched: DataFrame) -> Tables:
+    """``t`` with the growth visits of the children in ``touched`` only, read from their buckets."""
+    enrolments = t.program_enrolment.join(
+        touched.withColumnRenamed("beneficiary_id", "individual_id"), "individual_id", "left_semi")
+    visits = read_history(t.spark, root, f"history/{VISITS}", enrolments.select(
+        F.col("id").alias("program_enrolment_id")), "program_enrolment_id", upto)
+    return t.with_frames(**{VISITS: latest_versions(visits, SOURCES[VISITS].names)})
+
+
 def process_batch(spark: SparkSession, root: str, as_of: dt.date, batch: DataFrame,
                   batch_id: int) -> None:
     """Apply one micro-batch to the stored report (see the module docstring)."""
@@ -72,8 +83,12 @@ def process_batch(spark: SparkSession, root: str, as_of: dt.date, batch: DataFra
     for name in REPORT_SOURCES:
         cols = [f.name for f in SOURCES[name].fields]
         rows = batch.filter(F.col("_source") == name).select(*cols)
-        write_batch(rows, root, f"history/{name}", batch_id)
-        batch_frames[name] = spark.read.parquet(f"{root}/history/{name}/batch_id={batch_id}")
+        if name == VISITS:
+            write_history(rows, root, f"history/{name}", batch_id, "program_enrolment_id")
+        else:
+            write_batch(rows, root, f"history/{name}", batch_id)
+        batch_frames[name] = spark.read.schema(SOURCES[name]).parquet(
+            f"{root}/history/{name}/batch_id={batch_id}")
     current = Tables(spark, frames=batch_frames)
     hist = history_tables(spark, root, batch_id)
     touched = named_children(current, None, None, enrolment_lookup=hist.program_enrolment) \
@@ -84,7 +99,10 @@ def process_batch(spark: SparkSession, root: str, as_of: dt.date, batch: DataFra
         report = growth_report(hist, as_of)
     else:
         old = snapshots.read_snapshot(spark, prior["path"])
-        report = renewed_report(old, hist, stored(touched, "changed_children"), as_of, prior["as_of"])
+        touched = stored(touched, "changed_children")
+        if month_start_of(prior["as_of"]) == month_start_of(as_of):
+            hist = with_visits_of(hist, root, batch_id, touched)
+        report = renewed_report(old, hist, touched, as_of, prior["as_of"])
     snapshots.write_snapshot(report, root, version, None, as_of)
 
 

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortflow import params
 from cohortflow.plans import analytics_sql, followups_sql, quality_sql, report, report_sql
 from cohortflow.sources import snapshots
 from cohortflow.sources.schemas import SOURCES
 from cohortflow.sources.tables import Tables
+from cohortflow.streaming import common
 from cohortflow.streaming.followups_stream import stream_follow_ups
 from cohortflow.streaming.report_stream import stream_report_refresh
 from cohortflow.streaming.status_counts_stream import stream_monthly_status_counts
@@ -60,6 +63,21 @@ def test_report_stream_over_batches_and_restart(spark, split_dir):
     assert ok, msg
     again = stream_report_refresh(spark, split_dir, root, AS_OF, max_files_per_trigger=1)
     assert _rows(again) == _rows(first)
+    later = AS_OF - dt.timedelta(days=400)              # another month, without new rows
+    renewed = stream_report_refresh(spark, split_dir, root, later)
+    assert _rows(renewed) == _rows(report.growth_report(Tables(spark, split_dir), later)) != _rows(first)
+
+
+def test_stored_visits_are_read_by_bucket(spark, tmp_path):
+    rows = spark.range(500).select("id", (F.col("id") % 100).alias("enrolment"))
+    common.write_history(rows, str(tmp_path), "visits", 0, "enrolment")
+    common.write_history(rows.filter("id < 50"), str(tmp_path), "visits", 1, "enrolment")
+    keys = spark.createDataFrame([(7,), (7,), (11,)], "enrolment long")
+    found = common.read_history(spark, str(tmp_path), "visits", keys, "enrolment", upto=1)
+    assert sorted(r["id"] for r in found.collect()) == sorted(
+        [i for i in range(500) if i % 100 in (7, 11)] + [7, 11])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ IN \(\d+,\d+\)", plan)
 
 
 def test_follow_up_stream_over_batches(spark, split_dir):
