@@ -365,15 +365,18 @@ def trigger_times(encounters: DataFrame) -> DataFrame:
         .groupBy("trigger_uuid").agg(F.min("trigger_time").alias("trigger_time"))
 
 
+def proposal_slot() -> Column:
+    """The slot a visit claims: the month it is due for ``ANC`` and ``QRT PW``, the day for other types."""
+    return F.when(F.col("encounter_type").isin(ANC, QRT_PW), month_start(F.col("earliest_date"))) \
+        .otherwise(F.to_date("earliest_date"))
+
+
 def sink_dedup(proposed: DataFrame, encounters: DataFrame) -> DataFrame:
     """One proposal per (enrolment, type, slot): the earliest trigger's, ties smallest uuid.
 
-    The slot is the month of the earliest date for ``ANC`` and ``QRT PW`` and its day for the
-    other types. The choice is an aggregation, combined partially before the shuffle.
+    The choice is an aggregation, combined partially before the shuffle.
     """
-    slot = F.when(F.col("encounter_type").isin(ANC, QRT_PW), month_start(F.col("earliest_date"))) \
-        .otherwise(F.to_date("earliest_date"))
-    p = proposed.withColumn("slot", slot).join(trigger_times(encounters), "trigger_uuid", "left")
+    p = proposed.withColumn("slot", proposal_slot()).join(trigger_times(encounters), "trigger_uuid", "left")
     best = p.groupBy("enrolment_uuid", "encounter_type", "slot").agg(F.min(F.struct(
         F.col("trigger_time").alias("tt"), "trigger_uuid", "name", "earliest_date",
         "max_date")).alias("b"))

@@ -62,6 +62,16 @@ GROUP_SUBJECT = _schema(
     ("membership_role", STR), ("is_voided", BOOL), ("last_modified_date_time", TS),
 )
 
+# Every stored version of households and memberships, one row for each.
+HOUSEHOLD_HISTORY = _schema(
+    ("id", ID), ("household_id", ID), ("awc_name", STR), ("is_voided", BOOL), ("last_modified_date_time", TS),
+)
+
+GROUP_SUBJECT_HISTORY = _schema(
+    ("id", ID), ("membership_id", ID), ("group_subject_id", ID), ("member_subject_id", ID),
+    ("is_voided", BOOL), ("last_modified_date_time", TS),
+)
+
 RELATIONSHIP_TYPE = _schema(("id", ID), ("name", STR), ("is_voided", BOOL))
 
 RELATIONSHIP = _schema(
@@ -113,6 +123,8 @@ SOURCES: dict[str, StructType] = {
     "individual": INDIVIDUAL,
     "household": HOUSEHOLD,
     "group_subject": GROUP_SUBJECT,
+    "household_history": HOUSEHOLD_HISTORY,
+    "group_subject_history": GROUP_SUBJECT_HISTORY,
     "individual_relationship_type": RELATIONSHIP_TYPE,
     "individual_relationship": RELATIONSHIP,
     "program_enrolment": PROGRAM_ENROLMENT,

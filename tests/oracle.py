@@ -13,7 +13,8 @@ import duckdb
 TABLES = [
     "concept", "address", "individual", "household", "group_subject",
     "individual_relationship_type", "individual_relationship", "program_enrolment",
-    "program_encounter", "child_growth_monitoring", "child_nrc_admission",
+    "program_encounter", "child_growth_monitoring", "child_nrc_admission", "household_history",
+    "group_subject_history",
 ]
 
 

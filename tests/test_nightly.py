@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from cohortflow import params
-from cohortflow.plans import followups, nightly
+from cohortflow.plans import field_work, followups, nightly
 from cohortflow.sources import snapshots
 from cohortflow.sources.tables import Tables
 from tests.oracle import multiset
@@ -47,3 +47,11 @@ def test_a_stopped_run_can_be_repeated(spark, sf0001, tmp_path, monkeypatch):
     assert snapshots.latest_entry(spark, root)["path"] == again != first
     for table in ("report", "proposals", "growth_visits"):
         assert rows(spark, f"{again}/{table}") == rows(spark, f"{first}/{table}")
+
+
+def test_one_centre_reads_its_own_visits(spark, sf0001, tmp_path):
+    plan = field_work.field_visit_plan(Tables(spark, sf0001), *WINDOW).cache()
+    field_work.write_by_centre(plan, str(tmp_path / "plan"))
+    awc = plan.filter("awc is not null").first()["awc"]
+    found = field_work.centre_plan(spark, str(tmp_path / "plan"), awc)
+    assert multiset(found.collect()) == multiset(plan.filter(plan["awc"] == awc).collect())

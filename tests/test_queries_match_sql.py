@@ -10,7 +10,7 @@ import pytest
 from cohortflow import params
 from tests.oracle import compare
 
-AREAS = ["report", "followups", "analytics", "quality", "nightly"]
+AREAS = ["report", "followups", "analytics", "quality", "nightly", "field_work"]
 
 
 def _cases():
