@@ -5,7 +5,11 @@ hashes under its own rotations and sorts all vectors by them, so near vectors te
 together. Each vector is compared with the next few in order. Pairs that pass in any pass are
 united; a pair that a border between two sorted ranges separates is left to the other passes.
 
-Links are then counted within each group that was found, block by block.
+The more vectors there are, the more hashes two of them must share to stand close together. So the
+numbers of hashes and passes follow from the number of vectors and the share of pairs to be found.
+
+Equal vectors are compared as one. Links are then counted within each group that was found, block by
+block.
 """
 
 from __future__ import annotations
@@ -24,15 +28,39 @@ from cohortflow.operators.graph import connected_components
 from cohortflow.session import cut_lineage
 
 MIN_COSINE = 0.9
-PASSES = 8
-HASHES = 3          # concatenated in a sort key
+RECALL = 0.98       # of the pairs that are just near enough, the share that the passes are planned to find
 NEIGHBOURS = 24     # that follow a vector in order and are compared with it
 BLOCK_VECTORS = 2000
 
 
 @lru_cache(maxsize=4)
-def _rotations(length: int) -> np.ndarray:
-    return np.random.default_rng(length).standard_normal((PASSES, HASHES, length, length))
+def _rotations(length: int, passes: int, hashes: int) -> np.ndarray:
+    return np.random.default_rng(length).standard_normal((passes, hashes, length, length))
+
+
+def _hash(x: np.ndarray, rotation: np.ndarray) -> np.ndarray:
+    """The axis nearest to each vector after the rotation, with its sign."""
+    y = x @ rotation
+    axis = np.abs(y).argmax(1)
+    return 2 * axis + (y[np.arange(len(y)), axis] > 0)
+
+
+def plan_passes(count: int, length: int, least: float) -> tuple[int, int]:
+    """Passes, and hashes in a sort key, to find ``RECALL`` of the pairs with a cosine of ``least``.
+
+    Two vectors meet in a pass if they share so many first hashes that only ``NEIGHBOURS`` of the
+    ``count`` vectors are expected to share them too. How often two hashes agree is tried out.
+    """
+    rng = np.random.default_rng(0)
+    x, other = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in rng.standard_normal((2, 400, length)))
+    other = other - (x * other).sum(1, keepdims=True) * x
+    size = np.linalg.norm(other, axis=1, keepdims=True)
+    near = least * x + np.sqrt(max(0, 1 - least ** 2)) * other / np.where(size > 0, size, 1)
+    agree = np.mean([np.mean(_hash(x, r) == _hash(near, r)) for r in rng.standard_normal((20, length, length))])
+    shared = max(1.0, np.log(max(1, count / NEIGHBOURS)) / np.log(2 * length))
+    found = min(float(agree) ** shared, 0.9)
+    hashes = min(int(shared) + 2, int(62 / np.log2(2 * length)))
+    return max(4, int(np.ceil(np.log(1 - RECALL) / np.log(1 - found)))), hashes
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -42,21 +70,22 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def _sort_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lengths = np.array(batch.column("length"))
-        for length in np.unique(lengths):
-            rows = batch.filter(pa.array(lengths == length))
-            x = _matrix(rows.column("embedding"))
-            for number, rotations in enumerate(_rotations(int(length))):
-                key = np.zeros(len(x), np.int64)
-                for rotation in rotations:
-                    y = x @ rotation
-                    axis = np.abs(y).argmax(1)
-                    key = key * (2 * length) + 2 * axis + (y[np.arange(len(y)), axis] > 0)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(x), number, np.int32)), pa.array(key), *rows.columns],
-                    ["pass", "key", *rows.schema.names])
+def _sort_keys(passes: int, hashes: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = np.array(batch.column("length"))
+            for length in np.unique(lengths):
+                rows = batch.filter(pa.array(lengths == length))
+                x = _matrix(rows.column("embedding"))
+                for number, rotations in enumerate(_rotations(int(length), passes, hashes)):
+                    key = np.zeros(len(x), np.int64)
+                    for rotation in rotations:
+                        key = key * (2 * length) + _hash(x, rotation)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(x), number, np.int32)), pa.array(key), *rows.columns],
+                        ["pass", "key", *rows.schema.names])
+
+    return run
 
 
 def _compare_neighbours(least: float):
@@ -93,15 +122,15 @@ def _runs(values: np.ndarray) -> list[tuple[int, int]]:
 def _count_links(least: float):
     def run(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        x, own = _matrix(table["embedding"].chunk(0)), table["own"].to_numpy()
+        x, own, copies = _matrix(table["embedding"].chunk(0)), table["own"].to_numpy(), table["copies"].to_numpy()
         low, high = table["low"][0].as_py(), table["high"][0].as_py()
         a, b = np.flatnonzero(own == low), np.flatnonzero(own == high)
         near, count = x[a] @ x[b].T >= least, np.zeros(len(x), np.int64)
         if low == high:
             np.fill_diagonal(near, False)
-            count[a] = near.sum(1)
+            count[a] = near @ copies[b]
         else:
-            count[a], count[b] = near.sum(1), near.sum(0)
+            count[a], count[b] = near @ copies[b], copies[a] @ near
         return pa.table({"vec_id": table["vec_id"], "n": count})
 
     return run
@@ -114,27 +143,36 @@ def near_vectors(vectors: DataFrame, least: float = MIN_COSINE) -> DataFrame:
     ``component_id`` is the smallest ``vec_id`` that links lead to, and ``kept`` marks the vector
     with that id. Null, empty and zero vectors and those with null or non-finite components link
     with nothing; neither do vectors of different lengths. Rows that repeat a ``vec_id`` count as
-    one vector if they are equal.
+    one vector, of unequal ones the least.
     """
     whole = F.expr("size(embedding) > 0 and forall(embedding, x -> x is not null and not isnan(x) "
                    "and abs(x) < double('infinity')) and exists(embedding, x -> x != 0)")
     good = vectors.filter("vec_id is not null").filter(whole).select(
         F.col("vec_id").cast("long"), F.size("embedding").alias("length"),
-        F.col("embedding").cast("array<double>")).dropDuplicates(["vec_id"])
-    keyed = good.mapInArrow(
-        _sort_keys, "pass int, key long, vec_id long, length int, embedding array<double>")
+        F.col("embedding").cast("array<double>")).groupBy("vec_id", "length").agg(F.min("embedding").alias("embedding"))
+    # One row for all equal vectors, under their smallest id.
+    distinct = cut_lineage(good.groupBy("embedding", "length").agg(
+        F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
+    count, length = distinct.agg(F.count("*"), F.max("length")).first()
+    keyed = distinct.select("vec_id", "length", "embedding").mapInArrow(
+        _sort_keys(*plan_passes(count, length or 1, least)),
+        "pass int, key long, vec_id long, length int, embedding array<double>")
     order = ["pass", "length", "key", "vec_id"]
     links = (keyed.repartitionByRange(*order).sortWithinPartitions(*order)
              .mapInArrow(_compare_neighbours(least), "src long, dst long"))
-    groups = cut_lineage(connected_components(good, links, "vec_id"))
-    counts = (deal_blocks(good.join(groups, "vec_id"), "component", "vec_id", BLOCK_VECTORS)
-              .select("component", "low", "high", "own", "vec_id", "embedding")
+    groups = cut_lineage(connected_components(distinct, links, "vec_id"))
+    others = (deal_blocks(distinct.join(groups, "vec_id"), "component", "vec_id", BLOCK_VECTORS)
+              .select("component", "low", "high", "own", "vec_id", "copies", "embedding")
               .groupBy("component", "low", "high").applyInArrow(_count_links(least), "vec_id long, n long")
-              .groupBy("vec_id").agg(F.sum("n").alias("n_links")))
+              .groupBy("vec_id").agg(F.sum("n").alias("others")))
+    found = distinct.join(groups, "vec_id", "left").join(others, "vec_id", "left").select(
+        "embedding", F.coalesce("component", "vec_id").alias("component"),
+        (F.coalesce("others", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    by_id = good.join(found, "embedding").select("vec_id", "component", "n_links")
     component = F.coalesce("component", "vec_id")
-    return (vectors.select("vec_id").join(groups, "vec_id", "left").join(counts, "vec_id", "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                    component.alias("component_id"), (component == F.col("vec_id")).alias("kept")))
+    return vectors.select("vec_id").join(by_id, "vec_id", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
+        (component == F.col("vec_id")).alias("kept"))
 
 
 def near_vectors_job(spark: SparkSession, base_dir: str) -> DataFrame:

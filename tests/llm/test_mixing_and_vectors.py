@@ -88,3 +88,31 @@ def test_near_vectors_equal_all_pairs(spark, monkeypatch):
     assert [found[i]["component_id"] for i in range(len(x))] == group.tolist()
     assert all(found[i]["kept"] and found[i]["n_links"] == 0 for i in range(len(x), len(rows)))
     assert near_vectors.near_vectors(table.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("centres", [0, 50])
+def test_planned_passes_find_most_pairs_among_many_vectors(centres):
+    rng = np.random.default_rng(5)
+    unit = lambda v: v / np.linalg.norm(v, axis=1, keepdims=True)
+    n, pairs, length = 60_000, 500, 32
+    x = rng.standard_normal((n, length))
+    if centres:
+        x = x * 0.9 + rng.standard_normal((centres, length))[rng.integers(0, centres, n)]
+    x, cosine = unit(x), np.linspace(0.9, 0.92, pairs)[:, None]
+    away = rng.standard_normal((pairs, length))
+    away = unit(away - (away * x[:pairs]).sum(1, keepdims=True) * x[:pairs])
+    x = np.concatenate([x, cosine * x[:pairs] + np.sqrt(1 - cosine ** 2) * away])
+    passes, hashes = near_vectors.plan_passes(len(x), length, 0.9)
+    met = np.zeros(pairs, bool)
+    for rotations in near_vectors._rotations(length, passes, hashes):
+        keys = [near_vectors._hash(x, r) for r in rotations]
+        place = np.argsort(np.lexsort([np.arange(len(x)), *reversed(keys)]))
+        met |= np.abs(place[:pairs] - place[n:]) <= near_vectors.NEIGHBOURS
+    assert met.mean() > 0.93
+
+
+def test_a_large_group_of_equal_vectors_counts_all_links(spark):
+    table = spark.range(5000).selectExpr("id + 10 vec_id", "array(1.0, 2.0, if(id = 7, 2.1, 2.0)) embedding")
+    found = near_vectors.near_vectors(table)
+    assert [tuple(r) for r in found.select("n_links", "component_id").distinct().collect()] == [(4999, 10)]
+    assert found.filter("kept").count() == 1 and found.count() == 5000
