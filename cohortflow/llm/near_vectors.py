@@ -31,6 +31,7 @@ MIN_COSINE = 0.9
 RECALL = 0.98       # of the pairs that are just near enough, the share that the passes are planned to find
 NEIGHBOURS = 24     # that follow a vector in order and are compared with it
 BLOCK_VECTORS = 2000
+SAMPLE = 2000       # vectors that the passes are planned on; all are compared
 
 
 @lru_cache(maxsize=4)
@@ -45,19 +46,26 @@ def _hash(x: np.ndarray, rotation: np.ndarray) -> np.ndarray:
     return 2 * axis + (y[np.arange(len(y)), axis] > 0)
 
 
-def plan_passes(count: int, length: int, least: float) -> tuple[int, int]:
+def plan_passes(count: int, sample: np.ndarray, least: float) -> tuple[int, int]:
     """Passes, and hashes in a sort key, to find ``RECALL`` of the pairs with a cosine of ``least``.
 
     Two vectors meet in a pass if they share so many first hashes that only ``NEIGHBOURS`` of the
-    ``count`` vectors are expected to share them too. How often two hashes agree is tried out.
+    ``count`` vectors are expected to share them too. How often any two vectors share hashes is counted
+    in ``sample``, unit vectors of one length; how often near ones do, on pairs made for it.
     """
+    length = sample.shape[1]
     rng = np.random.default_rng(0)
     x, other = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in rng.standard_normal((2, 400, length)))
     other = other - (x * other).sum(1, keepdims=True) * x
     size = np.linalg.norm(other, axis=1, keepdims=True)
     near = least * x + np.sqrt(max(0, 1 - least ** 2)) * other / np.where(size > 0, size, 1)
     agree = np.mean([np.mean(_hash(x, r) == _hash(near, r)) for r in rng.standard_normal((20, length, length))])
-    shared = max(1.0, np.log(max(1, count / NEIGHBOURS)) / np.log(2 * length))
+    alike = []
+    for first, second in rng.standard_normal((10, 2, length, length)):
+        same = np.unique(_hash(sample, first) * 2 * length + _hash(sample, second), return_counts=True)[1]
+        alike.append((same * (same - 1.0)).sum() / max(1, len(sample) * (len(sample) - 1)))
+    thinning = -np.log(np.clip(np.mean(alike), (2 * length) ** -2.0, 0.5)) / 2          # by each shared hash
+    shared = max(1.0, np.log(max(1, count / NEIGHBOURS)) / thinning)
     found = min(float(agree) ** shared, 0.9)
     hashes = min(int(shared) + 2, int(62 / np.log2(2 * length)))
     return max(4, int(np.ceil(np.log(1 - RECALL) / np.log(1 - found)))), hashes
@@ -154,8 +162,10 @@ def near_vectors(vectors: DataFrame, least: float = MIN_COSINE) -> DataFrame:
     distinct = cut_lineage(good.groupBy("embedding", "length").agg(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
     count, length = distinct.agg(F.count("*"), F.max("length")).first()
+    some = distinct.filter(F.col("length") == length).orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE)
+    sample = _matrix(some.select("embedding").toArrow()["embedding"].combine_chunks()) if count else np.ones((1, 1))
     keyed = distinct.select("vec_id", "length", "embedding").mapInArrow(
-        _sort_keys(*plan_passes(count, length or 1, least)),
+        _sort_keys(*plan_passes(count, sample, least)),
         "pass int, key long, vec_id long, length int, embedding array<double>")
     order = ["pass", "length", "key", "vec_id"]
     links = (keyed.repartitionByRange(*order).sortWithinPartitions(*order)

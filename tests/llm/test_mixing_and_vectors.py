@@ -102,13 +102,13 @@ def test_planned_passes_find_most_pairs_among_many_vectors(centres):
     away = rng.standard_normal((pairs, length))
     away = unit(away - (away * x[:pairs]).sum(1, keepdims=True) * x[:pairs])
     x = np.concatenate([x, cosine * x[:pairs] + np.sqrt(1 - cosine ** 2) * away])
-    passes, hashes = near_vectors.plan_passes(len(x), length, 0.9)
+    passes, hashes = near_vectors.plan_passes(len(x), x[:n:n // 2000], 0.9)
     met = np.zeros(pairs, bool)
     for rotations in near_vectors._rotations(length, passes, hashes):
         keys = [near_vectors._hash(x, r) for r in rotations]
         place = np.argsort(np.lexsort([np.arange(len(x)), *reversed(keys)]))
         met |= np.abs(place[:pairs] - place[n:]) <= near_vectors.NEIGHBOURS
-    assert met.mean() > 0.93
+    assert met.mean() > 0.95
 
 
 def test_a_large_group_of_equal_vectors_counts_all_links(spark):
