@@ -61,7 +61,8 @@ def flatten_growth_visits(encounters: DataFrame, concepts: DataFrame) -> DataFra
     return visits.join(answers, "id", "left").select(*CHILD_GROWTH_MONITORING.names)
 
 
-def nightly_run(t: Tables, root: str, previous: dt.datetime, new: dt.datetime, as_of: dt.date) -> str:
+def nightly_run(t: Tables, root: str, previous: dt.datetime | None, new: dt.datetime,
+                as_of: dt.date) -> str:
     """One night's run over the sources as they stood at ``new``; returns the folder of its results.
 
     The folder holds the tables ``validated``, ``quarantine``, ``problems``, ``problem_counts``,
@@ -89,7 +90,7 @@ def nightly_run(t: Tables, root: str, previous: dt.datetime, new: dt.datetime, a
 def nightly_follow_on(t: Tables, root: str, new: dt.datetime, as_of: dt.date) -> str:
     """The run that follows the last complete one under ``root``: its window begins at that run's cutoff."""
     last = snapshots.latest_entry(t.spark, root)
-    return nightly_run(t, root, last["cutoff"] if last else dt.datetime.min, new, as_of)
+    return nightly_run(t, root, last["cutoff"] if last else None, new, as_of)
 
 
 # --------------------------------------------------------------------------- jobs (spark, dir)

@@ -55,3 +55,10 @@ def test_one_centre_reads_its_own_visits(spark, sf0001, tmp_path):
     awc = plan.filter("awc is not null").first()["awc"]
     found = field_work.centre_plan(spark, str(tmp_path / "plan"), awc)
     assert multiset(found.collect()) == multiset(plan.filter(plan["awc"] == awc).collect())
+
+
+def test_the_first_night_covers_all_visits(spark, sf0001, tmp_path):
+    t = Tables(spark, sf0001)
+    folder = nightly.nightly_follow_on(t, str(tmp_path), *WINDOW[1:])
+    assert spark.read.parquet(f"{folder}/proposals").filter("earliest_date < '2024-01-01'").count() > 0
+    assert snapshots.latest_entry(spark, str(tmp_path))["cutoff"] == params.DEFAULT_NEW
