@@ -93,6 +93,45 @@ def test_passages_of_over_fifty_words_are_found_and_others_left_alone(spark):
     assert {r["doc_id"]: (r["start_word"], r["end_word"]) for r in found} == dict.fromkeys(range(10), (40, 95))
 
 
+def test_passages_equal_brute_force(spark):
+    """Every word that lies in 51 words which another document has too, and no other word."""
+    rnd = random.Random(8)
+    wide = ["".join(rnd.choices("klmnopqrst", k=6)) for _ in range(3000)]
+    passage, line = rnd.choices(wide, k=70), rnd.choices(wide, k=12)
+    lines = [rnd.choices(wide, k=15) for _ in range(5)]
+    texts = []
+    for i in range(150):
+        a, b = rnd.choices(wide, k=60), rnd.choices(wide, k=60)
+        start = rnd.randrange(20)
+        kinds = [passage[start:start + 51], passage[start:start + 40], passage[start + 8:start + 16], line,
+                 line * 5 if i < 10 else line, lines[i % 5], sum(lines, []) if i == 6 else []]
+        texts.append(a + kinds[i % 7] + b)
+    texts += [texts[0][60:111] * 3, texts[3], []]
+    holders = {}
+    for i, words in enumerate(texts):
+        for k in range(len(words) - 50):
+            holders.setdefault(tuple(words[k:k + 51]), set()).add(i)
+    expected = {(i, k + j) for i, words in enumerate(texts) for k in range(len(words) - 50)
+                if len(holders[tuple(words[k:k + 51])]) > 1 for j in range(51)}
+    rows = [(i, " ".join(words), "clash") for i, words in enumerate(texts)] + [(None, " ".join(texts[0]), "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, seed string")
+    found = {(r["doc_id"], k) for r in passages.repeated_passages(docs).collect()
+             for k in range(r["start_word"], r["end_word"])}
+    assert {i for i, _ in found} == {i for i, _ in expected}
+    assert expected <= found and len(found - expected) < 0.02 * len(expected)
+    assert passages.repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_passages_with_changed_and_added_words_are_found(spark):
+    rnd = random.Random(9)
+    wide = ["".join(rnd.choices("klmnopqrst", k=6)) for _ in range(3000)]
+    words = rnd.choices(wide, k=90)
+    changed = words[:30] + ["changed"] + words[31:60] + ["two", "more"] + words[60:]
+    rows = [(k, " ".join(rnd.choices(wide, k=40) + w)) for k, w in enumerate([words, changed, wide[:90]])]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {tuple(r) for r in found} == {(0, 40, 130, 1), (1, 40, 132, 0)}
+
+
 def test_chains_keep_the_order_of_both_texts():
     x, y = np.array([0, 10, 20, 30, 12]), np.array([5, 15, 25, 35, 2])
     assert sorted(passages.chain_matches(x, y)) == [[0, 1, 2, 3], [4]]
