@@ -27,7 +27,9 @@ TEXTS_PER_LANGUAGE = 3000  # bound of the sample that a model is fitted on
 UNKNOWN = "und"
 _BITS = 12                # of a character's code within an n-gram key
 _MASK = (1 << _BITS) - 1
+_FEW = 40                 # texts of a language below which all are counted
 _SLACK = 1.5              # nats a character beyond the calibrated limit before a text is rejected
+_WIDE = _BITS * np.log(2) / 2   # limit without calibration: half of what random characters have
 
 
 @lru_cache(maxsize=1)
@@ -144,22 +146,28 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                               "gram": gram, "n": count})
 
 
+def _judge(m: LanguageModel, texts: list[str | None]) -> dict[str, np.ndarray]:
+    """The columns that ``identify`` adds, for some texts."""
+    if not m.languages:
+        n = len(texts)
+        return {"lang_pred": np.full(n, UNKNOWN, object), "score": np.zeros(n), "cross_entropy": np.zeros(n),
+                "accepted": np.zeros(n, bool)}
+    entropy, letters = m.cross_entropy(texts)
+    best = entropy.argmin(1)
+    least = entropy[np.arange(len(best)), best]
+    # Neighbouring characters are no independent evidence: it grows with their square root.
+    odds = np.exp(-(entropy - least[:, None]) * np.sqrt(letters)[:, None])
+    found = letters > 0
+    limit = np.inf if m.limit is None else m.limit[best] + _SLACK + 4 / np.sqrt(np.maximum(letters, 1))
+    return {"lang_pred": np.where(found, np.array(m.languages, object)[best], UNKNOWN),
+            "score": np.where(found, 1 / odds.sum(1), 0.0), "cross_entropy": least,
+            "accepted": found & (least <= limit)}
+
+
 def _identify(model, names: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m = model.value
         for batch in slices(batches, size=2 << 20):
-            entropy, letters = m.cross_entropy(batch.column("text").to_pylist())
-            best = entropy.argmin(1)
-            least = entropy[np.arange(len(best)), best]
-            # Neighbouring characters are no independent evidence: it grows with their square root.
-            odds = np.exp(-(entropy - least[:, None]) * np.sqrt(letters)[:, None])
-            found = letters > 0
-            limit = np.inf if m.limit is None else m.limit[best] + _SLACK + 4 / np.sqrt(
-                np.maximum(letters, 1))
-            new = {"lang_pred": pa.array(np.where(found, np.array(m.languages, object)[best], UNKNOWN),
-                                         pa.string()),
-                   "score": np.where(found, 1 / odds.sum(1), 0.0), "cross_entropy": least,
-                   "accepted": found & (least <= limit)}
+            new = _judge(model.value, batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in names), *map(pa.array, new.values())], [*names, *new])
 
@@ -169,19 +177,23 @@ def _identify(model, names: list[str]):
 def fit(labelled: DataFrame, texts: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     """A model from ``text`` and non-null ``lang`` of about ``texts`` rows a language.
 
-    The sample is drawn by a hash of the text, so it is the same in every run. Half of it is
-    counted; the cross-entropies of the other half calibrate the rejection limit. Without any
-    labelled text there is nothing to learn, which raises a ValueError.
+    The sample is drawn by a hash of the text, so it is the same in every run, and repeated texts
+    count once. Half of it is counted; the cross-entropies of the other half calibrate the rejection
+    limit. Of a language with few texts all are counted, and only texts that read almost like random
+    characters are rejected. Without any labelled text the model knows no language, and every text is
+    ``und``.
     """
     spark = labelled.sparkSession
     labelled = labelled.select("text", "lang").filter("lang is not null and text rlike '\\\\p{L}'")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(
+        F.approx_count_distinct("text").alias("n")).collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn languages from")
-    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, texts / n))])
+        return LanguageModel([], [], [], [], [])
+    share = F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, texts / max(n, 1)))])
     draw = F.pmod(F.xxhash64("text"), F.lit(1_000_003)) / 1_000_003
-    sample = labelled.filter(draw < share[F.col("lang")])
-    half = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(2))
+    sample = labelled.filter(draw < share[F.col("lang")]).dropDuplicates(["lang", "text"])
+    few = [k for k, n in sizes.items() if n < _FEW]
+    half = F.when(F.col("lang").isin(few), 0).otherwise(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(2)))
     counts = (sample.filter(half == 0).mapInArrow(_count_grams, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow())
     languages = sorted(set(counts["lang"].to_pylist()))
@@ -193,7 +205,7 @@ def fit(labelled: DataFrame, texts: int = TEXTS_PER_LANGUAGE) -> LanguageModel:
     usual = {r["lang_pred"]: r["limit"] for r in identify(
         sample.filter(half == 1).select("text"), model, []).groupBy("lang_pred").agg(
             F.percentile_approx("cross_entropy", 0.995).alias("limit")).collect()}
-    model.limit = np.array([usual.get(x, np.inf) for x in languages])
+    model.limit = np.array([_WIDE if x in few else usual.get(x, _WIDE) for x in languages])
     return model
 
 
@@ -211,6 +223,17 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str] | None = Non
         schema + "lang_pred string, score double, cross_entropy double, accepted boolean")
 
 
+def in_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows of ``docs`` that ``identify`` accepts, with their columns as they are."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, size=2 << 20):
+            yield batch.filter(pa.array(_judge(sent.value, batch.column("text").to_pylist())["accepted"]))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def fold(column: str, folds: int) -> Column:
     """A fixed fold for each value, from 0."""
     return F.pmod(F.crc32(F.col(column).cast("string").cast("binary")), F.lit(folds))

@@ -62,9 +62,13 @@ def _expand(x: np.ndarray) -> np.ndarray:
 
 
 class QualityModel:
-    """A logistic classifier over standardised features."""
+    """A logistic classifier over standardised features; it scores 0.5 if there was nothing to learn."""
 
     def __init__(self, good: np.ndarray, unlabelled: np.ndarray):
+        if not len(good) or not len(unlabelled):
+            width = 2 * good.shape[1]
+            self.mean, self.scale, self.weights = np.zeros(width), np.ones(width), np.zeros(width + 1)
+            return
         good, unlabelled = _expand(good), _expand(unlabelled)
         both = np.concatenate([good, unlabelled])
         self.mean, self.scale = both.mean(0), both.std(0) + 1e-6
@@ -122,18 +126,16 @@ def _sample(docs: DataFrame, most: int) -> np.ndarray:
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
     rows = docs.filter(draw < most / n if n else F.lit(False)).select("text")
     column = rows.mapInArrow(_describe, "x array<double>").toArrow()["x"]
-    return np.array(column.combine_chunks().flatten()).reshape(len(column), -1)
+    width = features(pa.array([None], pa.string())).shape[1]
+    return np.array(column.combine_chunks().flatten(), float).reshape(len(column), width)
 
 
 def fit(good: DataFrame, unlabelled: DataFrame, most: int = SAMPLE) -> QualityModel:
     """A model from the ``text`` of good and of unlabelled documents, ``most`` of each at most.
 
-    With no text of one sort there is nothing to learn, which raises a ValueError.
+    With no text of one sort there is nothing to learn, and every text scores 0.5.
     """
-    a, b = _sample(good, most), _sample(unlabelled, most)
-    if not len(a) or not len(b):
-        raise ValueError("good and unlabelled texts are both needed")
-    return QualityModel(a, b)
+    return QualityModel(_sample(good, most), _sample(unlabelled, most))
 
 
 def score(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD) -> DataFrame:

@@ -67,6 +67,23 @@ def test_one_row_of_each_near_copy_group_stays(spark):
     assert Counter(map(tuple, kept)) == Counter([rows[1], *rows[3:]])
 
 
+def test_stages_leave_other_columns_as_they_are(spark):
+    """Names that the stages use themselves, in tables with and without rows."""
+    names = ["score", "accepted", "size", "copies", "copy", "row", "cell", "component_id", "spans", "piece_ids"]
+    rows = [(k, " ".join(random.Random(k).choices("ab cd ef gh ij".split(), k=30)), "xx", "s", 5,
+             *(f"{n} {k}" for n in names)) for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, "
+                                 + ", ".join(f"{n} string" for n in names))
+    for name, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, docs, "")
+        if name != "pieces":
+            assert kept.columns == docs.columns, name
+        assert sorted(map(tuple, kept.select("doc_id").collect())) == [(k,) for k in range(40)], name
+        if name not in ("private_data", "pieces"):
+            assert sorted(map(tuple, kept.collect())) == rows, name
+        assert stage(spark, docs.limit(0), "").count() == 0, name
+
+
 def test_near_vectors_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_vectors, "BLOCK_VECTORS", 50)
     rng = np.random.default_rng(0)

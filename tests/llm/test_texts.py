@@ -191,8 +191,19 @@ def test_languages_of_held_out_texts(spark, sf0001, docs, texts):
     strange = spark.createDataFrame([(1, "здравствуй " * 20)],
                                     "doc_id long, text string")
     assert not language.identify(strange, model).first()["accepted"]
-    with pytest.raises(ValueError):
-        language.fit(real.limit(0))
+    nothing = language.identify(docs, language.fit(real.limit(0)), ["doc_id"]).collect()
+    assert {(r["lang_pred"], r["score"], r["accepted"]) for r in nothing} == {("und", 0.0, False)}
+
+
+def test_languages_with_a_single_text_are_learnt(spark):
+    # Made-up languages: each has letters of its own.
+    letters = ["abcde", "fghij", "klmno", "pqrst", "uvwxy"]
+    rows = [(k, " ".join(random.Random(k).choices(part, k=60)), part) for k, part in enumerate(letters)]
+    rows += [(9, rows[0][1], rows[0][2])] * 60
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit(docs)
+    assert model.languages == letters
+    assert all(r["lang"] == r["lang_pred"] and r["accepted"] for r in language.identify(docs, model).collect())
 
 
 def test_quality_of_held_out_texts(spark, sf0001, docs, texts):
@@ -206,6 +217,9 @@ def test_quality_of_held_out_texts(spark, sf0001, docs, texts):
     real = spark.read.parquet(f"{base}/documents.parquet")
     odd = text_quality.score(docs, text_quality.fit(real, real)).collect()
     assert len(odd) == len(texts) and all(0 <= r["score"] <= 1 for r in odd)
+    nothing = text_quality.fit(real.limit(0), real)
+    assert {r["score"] for r in text_quality.score(docs, nothing).collect()} == {0.5}
+    assert text_quality.score(docs.limit(0), text_quality.fit(real.limit(0), real.limit(0))).count() == 0
 
 
 def test_fingerprints_hold_up_when_half_of_a_text_changes():
