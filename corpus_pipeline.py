@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 
 from cohortflow.llm import language, mixing, near_copies, pieces, private_data
 from cohortflow.llm.tables import read
-from cohortflow.session import new_run_dir
+from cohortflow.session import new_run_dir, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text reads like one of the languages in ``docs``."""
-    found = language.identify(docs, language.fit(docs))
-    return found.filter("accepted").select(*docs.columns)
+    return language.in_known_language(docs, language.fit(docs))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,11 +31,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Documents without an id all stay.
     """
     groups = near_copies.near_copy_groups(docs)
-    dropped = groups.filter("doc_id != component_id").select("doc_id").distinct()
-    others = [c for c in docs.columns if c != "doc_id"]
-    kept = (docs.filter("doc_id is not null").join(dropped, "doc_id", "left_anti")
-            .groupBy("doc_id").agg(F.min(F.struct(*others)).alias("row")).select("doc_id", "row.*"))
-    return kept.select(*docs.columns).unionByName(docs.filter("doc_id is null"))
+    ids = (groups.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("component_id").alias("first"))
+           .filter("n > 1 or doc_id != first"))
+    ids = stored(ids, "corpus")
+    # Few ids repeat, so only their rows are grouped.
+    repeated = docs.join(ids.filter("doc_id = first").select("doc_id"), "doc_id", "left_semi")
+    one = repeated.groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(*docs.columns).unionByName(one)
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,15 +47,15 @@ def without_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def at_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "source"))
-    return (mixing.mix_sources(docs, carried=others).filter("copies > 0")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(*docs.columns))
+    rows = docs.select("doc_id", "source", "text", F.struct(*docs.columns).alias("row"))
+    return (mixing.mix_sources(rows, carried=("row",)).filter("copies > 0")
+            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*"))
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``source`` and ``piece_ids`` of each document."""
-    return pieces.encode(docs, pieces.tokenizer_path()).select("doc_id", "source", "piece_ids")
+    return pieces.encode(docs.select("doc_id", "source", "text"), pieces.tokenizer_path()).select(
+        "doc_id", "source", "piece_ids")
 
 
 STAGES = [
