@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 from itertools import combinations
 
@@ -248,3 +249,70 @@ def test_licence_sentences(spark):
     found = licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {r["doc_id"]: r["licences"] for r in found} == {
         1: ["MIT"], 5: ["CC-BY-NC-4.0", "All-rights-reserved"], 6: ["Apache-2.0"]}
+
+
+# The standard notices, with a made-up holder.
+NOTICES = {
+    "MIT": """Copyright (c) 2020 Jo Doe
+
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
+associated documentation files (the "Software"), to deal in the Software without restriction, including
+without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
+following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial
+portions of the Software.""",
+    "BSD-3-Clause": """Copyright (c) 2020, Jo Doe
+
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without modification, are permitted provided
+that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the
+following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and
+the following disclaimer in the documentation and/or other materials provided with the distribution.
+
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission.""",
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at""",
+    "GPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify it under the
+terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of
+the License, or (at your option) any later version.""",
+    "GPL-2.0-or-later": """This program is free software; you can redistribute it and/or modify it under the
+terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of
+the License, or (at your option) any later version.""",
+    "LGPL-2.1-or-later": """This library is free software; you can redistribute it and/or modify it under the
+terms of the GNU Lesser General Public License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.""",
+    "AGPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify it under the
+terms of the GNU Affero General Public License as published by the Free Software Foundation, either version
+3 of the License, or (at your option) any later version.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a
+copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "ISC": """Copyright (c) 2020 Jo Doe
+
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+}
+
+
+def test_wrapped_standard_notices(spark):
+    """Each notice wrapped at several widths and in one line, bare and in comments, between other text."""
+    rows = []
+    for name, notice in NOTICES.items():
+        for width in (70, 79, 10_000):
+            for lead in ("", "# ", " * "):
+                lines = [lead + line for part in notice.split("\n\n") for line in [*textwrap.wrap(part, width), ""]]
+                rows.append((len(rows), "\n".join(["some code", "", *lines, "more text"]), name))
+    rows.append((len(rows), "word " * 50_000 + "\n\n" + rows[0][1], "MIT"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, licences string")
+    found = {r["doc_id"]: r["licences"] for r in licences.find_licences(docs).collect()}
+    assert found == {k: [name] for k, _, name in rows}
+    assert licences.find_licences(docs.limit(0)).count() == 0
