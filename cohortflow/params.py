@@ -11,6 +11,8 @@ import datetime as dt
 # Change window (previous, new]: a row is changed when previous < last_modified <= new.
 DEFAULT_PREVIOUS = dt.datetime(2025, 7, 1, 0, 0, 0)
 DEFAULT_NEW = dt.datetime(2026, 1, 1, 0, 0, 0)
+# Moments at which the report's history keeps a snapshot, ascending.
+DEFAULT_CUTOFFS = (DEFAULT_PREVIOUS, dt.datetime(2025, 10, 1), DEFAULT_NEW)
 # Reference date for ages, the relapse boundary and overdue visits.
 DEFAULT_AS_OF = dt.date(2026, 1, 15)
 # Relapse look-back in months before the first day of as_of's month.

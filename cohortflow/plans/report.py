@@ -21,8 +21,9 @@ task), then joined to the enrolment-sized table and aggregated per person.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortflow import params
@@ -574,6 +575,33 @@ def snapshot_diff(a: DataFrame, b: DataFrame, key: str = "beneficiary_id") -> Da
     return out.filter((F.col("change") != "changed") | (F.size("changed_columns") > 0))
 
 
+def report_history(t: Tables, root: str, cutoffs: Sequence[dt.datetime]) -> DataFrame:
+    """Per child, each state of its report row, from the snapshots stored under ``root``.
+
+    The stored report is first advanced to every one of the ascending ``cutoffs``, each with its own
+    date as reference date; those it has already passed cost nothing, so a stopped run goes on where
+    it stood. A state holds from the cutoff ``valid_from`` until ``valid_to``, which is null for the
+    current one; ``changed_columns`` tells what differs from the state before. A snapshot in which a
+    child's row is the same starts no new state.
+    """
+    newest = snapshots.latest_entry(t.spark, root)
+    for cutoff in cutoffs if newest is None else [c for c in cutoffs if c > newest["cutoff"]]:
+        refresh_stored_report(t.spark, t, root, cutoff, cutoff.date())
+    rows = snapshots.read_versions(t.spark, root)
+    values = [c for c in rows.columns if c not in ("beneficiary_id", "cutoff")]
+    in_order = Window.partitionBy("beneficiary_id").orderBy("cutoff")
+    before = F.col("before")
+    changed = F.array_sort(F.array_compact(F.array(*[
+        F.when(~F.col(c).eqNullSafe(before[c]), F.lit(c)) for c in values])))
+    return (rows.withColumn("before", F.lag(F.struct(*values)).over(in_order))
+            .withColumn("changed_columns", F.when(before.isNull(), F.array().cast("array<string>"))
+                        .otherwise(changed))
+            .filter(before.isNull() | (F.size("changed_columns") > 0))
+            .select("beneficiary_id", F.row_number().over(in_order).alias("version"),
+                    F.col("cutoff").alias("valid_from"), F.lead("cutoff").over(in_order).alias("valid_to"),
+                    "changed_columns", *values))
+
+
 # --------------------------------------------------------------------------- jobs (spark, dir)
 # Each job reads the source tables under ``sf_dir`` and runs with the default parameters of
 # ``cohortflow.params``.
@@ -686,3 +714,7 @@ def changed_children_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 def report_snapshot_diff_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     t = Tables(spark, sf_dir)
     return snapshot_diff(growth_report(t.at(P), AS_OF), growth_report(t.at(N), AS_OF))
+
+
+def report_history_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return report_history(Tables(spark, sf_dir), new_run_dir(spark, "report_history"), params.DEFAULT_CUTOFFS)
