@@ -40,17 +40,29 @@ NON_BLOCKING = {"repeated_row", "repeated_concept"}
 
 
 def observation_profile(encounters: DataFrame, concepts: DataFrame) -> DataFrame:
-    """Per concept used in visit observations: entries, visits, unparseable, range, values."""
-    enc = encounters.select("id", "observations").dropDuplicates(["id"])
-    e = enc.select("id", F.inline(F.coalesce(
-        F.col("observations"), F.array().cast(enc.schema["observations"].dataType))))
+    """Per concept used in visit observations: entries, visits, unparseable, range, values.
+
+    Answers recur, so equal ones are counted first and each different one is read once.
+    """
+    obs = F.col("observations")
+    # Of the entries for one concept in a list the first stands for the visit.
+    first = F.transform(obs, lambda o, i: (i == 0) | ~F.exists(
+        F.slice(obs, 1, i), lambda x: x["concept_uuid"].eqNullSafe(o["concept_uuid"])))
+    first = F.when(F.size(F.array_distinct(obs["concept_uuid"])) == F.size(obs),
+                   F.array_repeat(F.lit(True), F.size(obs))).otherwise(first)
+    e = (encounters.select("id", "observations").dropDuplicates(["id"])
+         .select(F.explode(F.arrays_zip(obs["concept_uuid"].alias("concept_uuid"),
+                                        obs["value_json"].alias("value_json"), first.alias("first"))).alias("e"))
+         .select("e.*"))
+    values = e.groupBy("concept_uuid", "value_json").agg(
+        F.count(F.lit(1)).alias("entries"), F.count_if("first").alias("encounters"))
     num = answer_number(F.col("value_json"))
     names = concepts.select(F.col("uuid").alias("concept_uuid"), F.col("name").alias("concept_name"))
-    profile = e.groupBy("concept_uuid").agg(
-        F.count(F.lit(1)).alias("entries"), F.count_distinct("id").alias("encounters"),
-        F.count(F.when(~has_answer_key(F.col("value_json")), 1)).alias("unparseable"),
+    profile = values.groupBy("concept_uuid").agg(
+        F.sum("entries").alias("entries"), F.sum("encounters").alias("encounters"),
+        F.sum(F.when(has_answer_key(F.col("value_json")), 0).otherwise(F.col("entries"))).alias("unparseable"),
         F.min(num).alias("min_number"), F.max(num).alias("max_number"),
-        F.count_distinct("value_json").alias("distinct_values"))
+        F.count("value_json").alias("distinct_values"))
     return profile.join(names, "concept_uuid", "left").select(
         "concept_uuid", "concept_name", "entries", "encounters", "unparseable", "min_number", "max_number",
         "distinct_values")
