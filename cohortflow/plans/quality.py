@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.observations import answer_number, has_answer_key
-from cohortflow.functions.predicates import completed
-from cohortflow.session import cut_lineage, new_run_dir
+from cohortflow.functions.predicates import completed, flag
+from cohortflow.session import new_run_dir, stored
 from cohortflow.sources.tables import Tables
 
 # Visit types and the programme each belongs to, as the forms define them.
@@ -99,75 +99,92 @@ def reference_integrity_check(t: Tables) -> DataFrame:
     return out
 
 
-def encounter_problems(encounters: DataFrame, enrolments: DataFrame,
-                       concepts: DataFrame) -> DataFrame:
-    """Visit rows, one per id, with ``problems``: the array of problem names found."""
-    copies = encounters.groupBy("id").agg(F.count(F.lit(1)).alias("copies"))
-    rows = encounters.dropDuplicates(["id"]).join(copies, "id", "inner")
+def encounter_problems(encounters: DataFrame, enrolments: DataFrame, concepts: DataFrame,
+                       earlier: DataFrame | None = None) -> DataFrame:
+    """Per visit id its ``copies``, the array ``problems`` of problem names found, and ``old``.
+
+    ``old`` is true for ids that ``earlier`` holds too; those count as one more copy. Only ids and what
+    was found about them are shuffled, never the observations, as rows with one id are copies.
+    """
+    rows = encounters.filter("id is not null")
+    found = visit_problems(rows, enrolments).unionByName(entry_problems(rows, concepts), allowMissingColumns=True)
+    if earlier is not None:
+        found = found.unionByName(earlier.select("id", F.lit(True).alias("old")), allowMissingColumns=True)
+    else:
+        found = found.withColumn("old", F.lit(None).cast("boolean"))
+    seen = found.groupBy("id").agg(
+        F.count("row").alias("rows"), flag(F.bool_or("old")).alias("old"),
+        *[flag(F.bool_or(p)).alias(p) for p in PROBLEMS if p != "repeated_row"]).filter("rows > 0")
+    seen = seen.withColumn("copies", F.col("rows") + F.col("old").cast("int")).withColumn(
+        "repeated_row", F.col("copies") > 1)
+    return seen.select("id", "copies", "old", F.array_compact(F.array(*[
+        F.when(F.col(p), F.lit(p)) for p in PROBLEMS])).alias("problems"))
+
+
+def visit_problems(rows: DataFrame, enrolments: DataFrame) -> DataFrame:
+    """Per visit row its problems other than those of single entries, each a boolean column."""
+    obs = F.col("observations")
+    rows = rows.select(
+        "id", "program_enrolment_id", "individual_id", "encounter_type", obs.isNull().alias("null_observations"),
+        (F.size(obs) > F.size(F.array_distinct(obs["concept_uuid"]))).alias("repeated_concept"),
+        (completed() & F.col("cancel_date_time").isNotNull()).alias("completed_and_cancelled"))
     enr = enrolments.select(F.col("id").alias("program_enrolment_id"),
                             F.col("individual_id").alias("enrolment_person"),
                             F.col("program").alias("enrolment_program"), F.lit(True).alias("known"))
-    rows = rows.join(enr, "program_enrolment_id", "left")
-    rows = rows.join(entry_problems(rows, concepts), "id", "left")
-    return rows.withColumn("problems", problem_list()).drop(
-        "enrolment_person", "enrolment_program", "known", *ENTRY_PROBLEMS)
+    required = F.create_map(*[x for k, v in TYPE_PROGRAM.items() for x in (F.lit(k), F.lit(v))])
+    need = F.try_element_at(required, F.col("encounter_type"))
+    known = flag(F.col("known"))
+    return rows.join(enr, "program_enrolment_id", "left").select(
+        "id", F.lit(1).alias("row"), (~known).alias("unknown_enrolment"),
+        (known & ~F.col("individual_id").eqNullSafe(F.col("enrolment_person"))).alias("individual_mismatch"),
+        (known & need.isNotNull() & ~F.col("enrolment_program").eqNullSafe(need)).alias("type_not_in_program"),
+        "null_observations", "repeated_concept", "completed_and_cancelled")
 
 
 def entry_problems(rows: DataFrame, concepts: DataFrame) -> DataFrame:
-    """Per visit id with observations, whether any entry has each of ``ENTRY_PROBLEMS``."""
+    """Per entry of a visit's observations, whether it has each of ``ENTRY_PROBLEMS``."""
     known = concepts.select(F.col("uuid").alias("concept_uuid"), "data_type")
     entries = rows.select("id", F.inline("observations")).join(known, "concept_uuid", "left")
-    readable = has_answer_key(F.col("value_json"))
-    entries = entries.select("id", F.col("data_type").isNull().alias("unknown_concept"),
-                             (F.col("data_type") == "Numeric").alias("numeric"), readable.alias("readable"),
-                             F.when(F.col("data_type") == "Numeric", answer_number(F.col("value_json"))).alias("n"))
-    return entries.groupBy("id").agg(
-        F.bool_or("unknown_concept").alias("unknown_concept"), F.bool_or(~F.col("readable")).alias("malformed_value"),
-        F.bool_or(F.col("numeric") & F.col("readable") & F.col("n").isNull()).alias("non_numeric_value"))
+    entries = entries.select("id", "data_type", has_answer_key(F.col("value_json")).alias("readable"), F.when(
+        F.col("data_type") == "Numeric", answer_number(F.col("value_json"))).alias("n"))
+    return entries.select(
+        "id", F.col("data_type").isNull().alias("unknown_concept"), (~F.col("readable")).alias("malformed_value"),
+        ((F.col("data_type") == "Numeric") & F.col("readable") & F.col("n").isNull()).alias("non_numeric_value"))
 
 
-def problem_list() -> Column:
-    """The problems of one joined visit row.
+def clean_visits(encounters: DataFrame, found: DataFrame) -> DataFrame:
+    """One copy of each visit without a blocking problem that is not ``old``.
 
-    Needs ``copies``, ``known``, the enrolment columns and those of ``entry_problems``.
+    ``found`` holds the rows of ``encounter_problems`` with problems. All other visits pass as they are, so
+    only repeated ones are grouped.
     """
-    obs = F.col("observations")
-    required = F.create_map(*[x for k, v in TYPE_PROGRAM.items() for x in (F.lit(k), F.lit(v))])
-    need = F.try_element_at(required, F.col("encounter_type"))
-    known = F.coalesce(F.col("known"), F.lit(False))
-    checks = {
-        "repeated_row": F.col("copies") > 1,
-        "unknown_enrolment": ~known,
-        "individual_mismatch": known & ~F.col("individual_id").eqNullSafe(F.col("enrolment_person")),
-        "type_not_in_program": known & need.isNotNull()
-        & ~F.col("enrolment_program").eqNullSafe(need),
-        "null_observations": obs.isNull(),
-        "unknown_concept": F.col("unknown_concept"),
-        "repeated_concept": F.size(obs) > F.size(F.array_distinct(
-            F.transform(obs, lambda o: o["concept_uuid"]))),
-        "malformed_value": F.col("malformed_value"),
-        "non_numeric_value": F.col("non_numeric_value"),
-        "completed_and_cancelled": completed() & F.col("cancel_date_time").isNotNull(),
-    }
-    return F.array_compact(F.array(*[
-        F.when(F.coalesce(checks[p], F.lit(False)), F.lit(p)) for p in PROBLEMS]))
+    again = found.filter(~_blocking() & ~F.col("old"))
+    rows = encounters.filter("id is not null")
+    return rows.join(found.select("id"), "id", "left_anti").select(*encounters.columns).unionByName(
+        rows.join(again.select("id"), "id", "left_semi").dropDuplicates(["id"]).select(*encounters.columns))
+
+
+def quarantined_visits(encounters: DataFrame, found: DataFrame) -> DataFrame:
+    """One copy of each visit with a blocking problem that is not ``old``, with its ``problems``."""
+    held = found.filter(_blocking() & ~F.col("old")).select("id", "problems")
+    return encounters.join(held, "id").dropDuplicates(["id"]).select(*encounters.columns, "problems")
+
+
+def _blocking() -> Column:
+    return F.size(F.filter("problems", lambda p: ~p.isin(list(NON_BLOCKING)))) > 0
 
 
 def validate_encounters(encounters: DataFrame, enrolments: DataFrame, concepts: DataFrame,
                         out_dir: str | None = None) -> DataFrame:
     """(id, problem) for every problem found; optionally writes the clean, quarantine and
     count tables under ``out_dir``."""
-    checked = encounter_problems(encounters, enrolments, concepts)
+    found = encounter_problems(encounters, enrolments, concepts).filter(F.size("problems") > 0)
     if out_dir is not None:
-        checked = cut_lineage(checked)
-    pairs = checked.select("id", F.explode("problems").alias("problem"))
+        found = stored(found, "visit_problems")
+    pairs = found.select("id", F.explode("problems").alias("problem"))
     if out_dir is not None:
-        blocking = F.filter("problems", lambda p: ~p.isin(list(NON_BLOCKING)))
-        checked = checked.withColumn("blocking", F.size(blocking) > 0)
-        checked.filter(~F.col("blocking")).drop("problems", "copies", "blocking") \
-            .write.mode("overwrite").parquet(f"{out_dir}/validated")
-        checked.filter(F.col("blocking")).drop("copies", "blocking") \
-            .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        clean_visits(encounters, found).write.mode("overwrite").parquet(f"{out_dir}/validated")
+        quarantined_visits(encounters, found).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
         pairs.write.mode("overwrite").parquet(f"{out_dir}/problems")
         pairs = pairs.sparkSession.read.parquet(f"{out_dir}/problems")
         pairs.groupBy("problem").agg(F.count(F.lit(1)).alias("rows")) \

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
 from cohortflow.plans import quality
+from cohortflow.sources.tables import Tables
 
 
 def _plan(df, mode="formatted"):
@@ -10,6 +14,17 @@ def _plan(df, mode="formatted"):
         df.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode.fromString(mode))
 
 
+@pytest.mark.parametrize("streamed", [False, True])
+def test_validation_shuffles_no_observations(spark, sf0001, streamed):
+    t = Tables(spark, sf0001)
+    earlier = [t.program_encounter.select("id").limit(5)] if streamed else []
+    found = quality.encounter_problems(t.program_encounter, t.program_enrolment, t.concept, *earlier)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", _plan(found))
+    assert shuffled and not any(re.search(r"\b(observations|value_json)#", columns) for columns in shuffled)
+    if streamed:
+        assert found.filter("old").count() == earlier[0].distinct().count()
+
+
 def test_each_different_answer_is_read_once(spark):
     # Made-up visits: a repeated concept, a null one and a copy of a visit.
     rows = [(1, [("a", '{"answer": 2}'), ("b", "?"), ("a", '{"answer": 2}')]), (2, [("a", '{"answer": 7}')]),
