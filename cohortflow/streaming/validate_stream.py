@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.plans.quality import NON_BLOCKING, entry_problems, problem_list
+from cohortflow.plans.quality import clean_visits, encounter_problems, quarantined_visits
 from cohortflow.session import new_run_dir
 from cohortflow.sources.tables import Tables
 from cohortflow.streaming.common import read_batches, run_available, stream_table, write_batch
@@ -21,26 +21,12 @@ def process_batch(spark: SparkSession, root: str, enrolments: DataFrame, concept
                   batch: DataFrame, batch_id: int) -> None:
     write_batch(batch.select("id").distinct(), root, "seen", batch_id)
     earlier = read_batches(spark, root, "seen", before=batch_id)
-    copies = batch.groupBy("id").agg(F.count(F.lit(1)).alias("in_batch"))
-    if earlier is not None:
-        copies = copies.join(earlier.select("id").distinct().withColumn("seen_before", F.lit(1)),
-                             "id", "left")
-    else:
-        copies = copies.withColumn("seen_before", F.lit(None).cast("int"))
-    copies = copies.select("id", (F.col("in_batch") + F.coalesce("seen_before", F.lit(0)))
-                           .alias("copies"), F.col("seen_before").isNotNull().alias("old"))
-    enr = enrolments.select(F.col("id").alias("program_enrolment_id"),
-                            F.col("individual_id").alias("enrolment_person"),
-                            F.col("program").alias("enrolment_program"), F.lit(True).alias("known"))
-    first = batch.dropDuplicates(["id"])
-    rows = first.join(copies, "id", "inner").join(enr, "program_enrolment_id", "left") \
-        .join(entry_problems(first, concepts), "id", "left").withColumn("problems", problem_list())
-    blocking = F.size(F.filter("problems", lambda p: ~p.isin(list(NON_BLOCKING)))) > 0
-    cols = batch.columns
-    write_batch(rows.select("id", F.explode("problems").alias("problem")), root, "problems",
-                batch_id)
-    write_batch(rows.filter(~blocking & ~F.col("old")).select(*cols), root, "validated", batch_id)
-    write_batch(rows.filter(blocking & ~F.col("old")).select(*cols, "problems"), root, "quarantine", batch_id)
+    found = encounter_problems(batch, enrolments, concepts, earlier)
+    write_batch(found.filter(F.size("problems") > 0), root, "found", batch_id)
+    found = spark.read.parquet(f"{root}/found/batch_id={batch_id}")
+    write_batch(found.select("id", F.explode("problems").alias("problem")), root, "problems", batch_id)
+    write_batch(clean_visits(batch, found), root, "validated", batch_id)
+    write_batch(quarantined_visits(batch, found), root, "quarantine", batch_id)
 
 
 def stream_validate_encounters(spark: SparkSession, base_dir: str, root: str,
