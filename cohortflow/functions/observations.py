@@ -123,11 +123,16 @@ class Questions:
 
     @classmethod
     def from_frame(cls, concept: DataFrame, *names: str) -> "Questions":
-        """Reads the named questions only. A name that no concept has is taken as a uuid."""
+        """Reads the named questions only. A name that no concept has is taken as a uuid.
+
+        If a coded question lists no answers, any answer of the dictionary can be one of its.
+        """
         rows = concept.filter(F.col("name").isin(*names) | F.col("uuid").isin(*names)).select(
             "uuid", "name", "data_type", "answers")
         asked = rows.collect()
         listed = rows.select(F.explode("answers").alias("uuid"))
+        if any(r["data_type"] == "Coded" and not r["answers"] for r in asked):
+            listed = listed.unionByName(concept.filter("data_type = 'NA'").select("uuid"))
         answers = concept.join(listed, "uuid", "left_semi").select("uuid", "name").collect()
         uuids = {n: sorted(r["uuid"] for r in asked if r["name"] == n) or [n] for n in names}
         types = {r["uuid"]: r["data_type"] for r in asked}
