@@ -145,6 +145,11 @@ class Questions:
         names = F.create_map(*[F.lit(x) for pair in sorted(self.answers.items()) for x in pair])
         return F.transform(F.filter(uuids, lambda u: F.map_contains_key(names, u)), lambda u: names[u])
 
+    def asked(self, obs: Column) -> Column:
+        """The entries for these questions only, in list order."""
+        uuids = sorted({u for found in self.uuids.values() for u in found})
+        return F.filter(obs, lambda x: x["concept_uuid"].isin(uuids))
+
     def entry_for(self, obs: Column, question: str) -> Column:
         """``value_json`` of the last entry for a question."""
         hits = F.filter(obs, lambda x: x["concept_uuid"].isin(self.uuids[question]))

@@ -132,14 +132,17 @@ def growth_as_of(trig: DataFrame, history: DataFrame, individuals: DataFrame,
 def process_batch(spark: SparkSession, root: str, t: Tables, d: Questions,
                   batch: DataFrame, batch_id: int) -> None:
     cols = [f.name for f in PROGRAM_ENCOUNTER.fields]
-    write_history(batch.select(*cols), root, "history", batch_id, "program_enrolment_id")
+    # Of the answers, the rules read those to a few questions.
+    write_history(batch.select(*cols).withColumn("observations", d.asked(F.col("observations"))),
+                  root, "history", batch_id, "program_enrolment_id")
     this = spark.read.parquet(f"{root}/history/batch_id={batch_id}")
     oldest = this.groupBy("program_enrolment_id").agg(
         F.min("last_modified_date_time").alias("_oldest"))
     # Every fact a trigger needs belongs to its own enrolment, so only the history of the
-    # enrolments this batch touches is read back and de-duplicated.
-    history = latest_versions(
-        read_history(spark, root, "history", oldest, "program_enrolment_id", batch_id), cols)
+    # enrolments this batch touches is read back and de-duplicated, once for all facts.
+    write_batch(latest_versions(
+        read_history(spark, root, "history", oldest, "program_enrolment_id", batch_id), cols), root, "touched", batch_id)
+    history = spark.read.parquet(f"{root}/touched/batch_id={batch_id}")
     affected = history.join(oldest, "program_enrolment_id", "inner").filter(
         F.col("last_modified_date_time") >= F.col("_oldest")).drop("_oldest")
     enrolments = t.program_enrolment

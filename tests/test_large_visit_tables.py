@@ -5,8 +5,11 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
+
 from cohortflow.plans import quality
 from cohortflow.sources.tables import Tables
+from cohortflow.streaming import common
 
 
 def _plan(df, mode="formatted"):
@@ -35,3 +38,9 @@ def test_each_different_answer_is_read_once(spark):
     assert {tuple(r) for r in profile.collect()} == {
         ("a", "Weight", 3, 2, 0, 2.0, 7.0, 2), ("b", None, 1, 1, 1, None, None, 1), (None, None, 2, 1, 1, None, None, 1)}
     assert "Expand" not in _plan(profile)       # which would copy every entry for each distinct count
+
+
+def test_a_large_batch_is_written_by_as_many_tasks_as_read_it(spark, tmp_path):
+    rows = spark.range(0, 4000, 1, 50).select("id", F.lit(7).alias("enrolment"))
+    common.write_history(rows, str(tmp_path), "visits", 0, "enrolment")
+    assert len(list(tmp_path.glob("visits/*/bucket=*/*.parquet"))) == 50
