@@ -123,6 +123,18 @@ def test_passages_equal_brute_force(spark):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_begin_where_any_other_document_begins_them(spark):
+    """Many made-up documents share 60 words; two far apart in any order also share the words before."""
+    rnd = random.Random(12)
+    wide = ["".join(rnd.choices("klmnopqrst", k=6)) for _ in range(3000)]
+    shared, before = rnd.choices(wide, k=60), [rnd.choices(wide, k=15) for _ in range(20)]
+    rows = [(i, " ".join(rnd.choices(wide, k=30) + before[i % 20] + shared + rnd.choices(wide, k=30)))
+            for i in range(40)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["start_word"] for r in found} == dict.fromkeys(range(40), 30)
+    assert all(105 <= r["end_word"] <= 106 for r in found)      # a word after may look alike, as words are one byte
+
+
 def test_passages_with_changed_and_added_words_are_found(spark):
     rnd = random.Random(9)
     wide = ["".join(rnd.choices("klmnopqrst", k=6)) for _ in range(3000)]
