@@ -46,7 +46,12 @@ def flatten_growth_visits(encounters: DataFrame, concepts: DataFrame) -> DataFra
     Of several entries for a question the last counts, even if it cannot be read. Unasked, unreadable,
     empty and unknown answers are null, and so is a coded answer that names several choices.
     """
-    visits = encounters.filter(F.col("encounter_type") == followups.GROWTH_MONITORING).dropDuplicates(["id"])
+    return flat_visits(encounters.filter(F.col("encounter_type") == followups.GROWTH_MONITORING)
+                       .dropDuplicates(["id"]), concepts)
+
+
+def flat_visits(visits: DataFrame, concepts: DataFrame) -> DataFrame:
+    """``flatten_growth_visits`` for growth visits that come once each; their answer lists are not shuffled."""
     asked = concepts.filter(F.col("name").isin(*GROWTH_QUESTIONS.values())).select(F.col("uuid").alias("concept_uuid"))
     entries = visits.select("id", F.inline(dedup_observations(F.col("observations")))).join(
         asked, "concept_uuid", "left_semi")
@@ -75,7 +80,8 @@ def nightly_run(t: Tables, root: str, previous: dt.datetime | None, new: dt.date
     quality.validate_encounters(tables.program_encounter, tables.program_enrolment, tables.concept, folder)
     read = t.spark.read
     visits = read.schema(PROGRAM_ENCOUNTER).parquet(f"{folder}/validated")
-    flatten_growth_visits(visits, tables.concept).write.parquet(f"{folder}/growth_visits")
+    growth = visits.filter(F.col("encounter_type") == followups.GROWTH_MONITORING)
+    flat_visits(growth, tables.concept).write.parquet(f"{folder}/growth_visits")
     clean = tables.with_frames(
         program_encounter=visits,
         child_growth_monitoring=read.schema(CHILD_GROWTH_MONITORING).parquet(f"{folder}/growth_visits"))

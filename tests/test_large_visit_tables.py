@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cohortflow.plans import quality
+from cohortflow.plans import nightly, quality
 from cohortflow.sources.tables import Tables
 from cohortflow.streaming import common
 
@@ -44,3 +44,9 @@ def test_a_large_batch_is_written_by_as_many_tasks_as_read_it(spark, tmp_path):
     rows = spark.range(0, 4000, 1, 50).select("id", F.lit(7).alias("enrolment"))
     common.write_history(rows, str(tmp_path), "visits", 0, "enrolment")
     assert len(list(tmp_path.glob("visits/*/bucket=*/*.parquet"))) == 50
+
+
+def test_single_growth_visits_are_flattened_without_shuffling_their_answers(spark, sf0001):
+    t = Tables(spark, sf0001)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", _plan(nightly.flat_visits(t.program_encounter, t.concept)))
+    assert shuffled and not any("observations#" in columns for columns in shuffled)
