@@ -30,6 +30,7 @@ _MASK = (1 << _BITS) - 1
 _FEW = 40                 # texts of a language below which all are counted
 _SLACK = 1.5              # nats a character beyond the calibrated limit before a text is rejected
 _WIDE = _BITS * np.log(2) / 2   # limit without calibration: half of what random characters have
+_SLICE = 1 << 18          # bytes of text looked up at once, which takes about 70 times as much memory
 
 
 @lru_cache(maxsize=1)
@@ -135,7 +136,7 @@ def _estimate(gram: np.ndarray, count: np.ndarray, languages: list[str]) -> Lang
 
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, size=2 << 20):
+    for batch in slices(batches, size=_SLICE):
         language = np.array(batch.column("lang").to_pylist(), object)
         for name in sorted(set(language)):
             texts = [t for t, x in zip(batch.column("text").to_pylist(), language, strict=True)
@@ -166,7 +167,7 @@ def _judge(m: LanguageModel, texts: list[str | None]) -> dict[str, np.ndarray]:
 
 def _identify(model, names: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=1 << 20):
+        for batch in slices(batches, size=_SLICE):
             new = _judge(model.value, batch.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in names), *map(pa.array, new.values())], [*names, *new])
@@ -228,7 +229,7 @@ def in_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, size=1 << 20):
+        for batch in slices(batches, size=_SLICE):
             yield batch.filter(pa.array(_judge(sent.value, batch.column("text").to_pylist())["accepted"]))
 
     return docs.mapInArrow(run, docs.schema)

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from cohortflow.llm.arrays import lists, mix, shingle_sets, slices
+from cohortflow.llm.arrays import lists, mix, return_memory, shingle_sets, slices
 from cohortflow.llm.blocks import deal_blocks
 from cohortflow.llm.tables import read
 from cohortflow.operators.graph import connected_components
@@ -118,6 +118,8 @@ def _count_texts(table: pa.Table) -> pa.Table:
             out.append({"bucket": pieces["bucket"][k].as_py(), "batch": pieces["batch"][k].as_py(),
                         "token": tokens[a:b][at].view(np.int32), "df": df[a:b][at],
                         "number": (at + pieces["first"][k].as_py()).astype(np.int32)})
+    del tokens, which, df
+    return_memory()
     return pa.concat_tables([table.filter(described),
                              pa.Table.from_pylist(out, _COUNTS)])
 

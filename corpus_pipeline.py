@@ -7,7 +7,7 @@
 5. ``pieces``: every text becomes the ids of its pieces.
 
 Each stage is written to the shared checkpoint folder and read again before the next one, so a
-lost executor repeats part of one stage at most.
+lost executor repeats part of one stage at most. Texts go to Python workers in small batches.
 """
 
 from __future__ import annotations
@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from cohortflow.llm import language, mixing, near_copies, pieces, private_data
 from cohortflow.llm.tables import read
-from cohortflow.session import new_run_dir, stored
+from cohortflow.session import new_run_dir, send_small_batches, stored
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text reads like one of the languages in ``docs``."""
+    send_small_batches(spark)
     return language.in_known_language(docs, language.fit(docs))
 
 
@@ -30,6 +31,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     Documents without an id all stay.
     """
+    send_small_batches(spark)
     groups = near_copies.near_copy_groups(docs)
     ids = (groups.groupBy("doc_id").agg(F.count("*").alias("n"), F.min("component_id").alias("first"))
            .filter("n > 1 or doc_id != first"))
@@ -42,6 +44,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data in their texts replaced."""
+    send_small_batches(spark)
     return private_data.redact(docs, private_data.fit(docs))
 
 
@@ -54,6 +57,7 @@ def at_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``source`` and ``piece_ids`` of each document."""
+    send_small_batches(spark)
     return pieces.encode(docs.select("doc_id", "source", "text"), pieces.tokenizer_path()).select(
         "doc_id", "source", "piece_ids")
 
