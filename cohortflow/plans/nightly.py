nightly_run: group growth answers after their shuffle, not before

Symptom: Flattening growth visits spills to disk, the more the better the visits are compressed in their files.
Evidence: Each scan task sorted all answers of its file part, with question names and answer lists, to combine them before the shuffle. On 1.2 million visits, with about 105 MB for each task and 16 MB shuffle partitions, that sort spilled 145 MB to disk.
Fix: Answers are shuffled by visit first, each with only its question's number and value, and grouped in the shuffled partitions, whose size is a setting.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1969 -> 2086 s, shuffle 3.65 -> 3.50 GB, spill 1.17 -> 0.00 GB, read 7.60 -> 7.60 GB, longest task 55 -> 53 s, peak JVM execution memory of a task 973 -> 472 MB; at 6 GB of input CPU 9896 -> 9412 s, shuffle 22.12 -> 21.45 GB, spill 9.35 -> 1.74 GB, read 45.56 -> 45.60 GB, longest task 108 -> 74 s, peak JVM execution memory of a task 1812 -> 1619 MB; with hot keys, at 1 GB of input CPU 1905 -> 1768 s, shuffle 5.11 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 6.22 -> 6.22 GB, longest task 45 -> 46 s, peak JVM execution memory of a task 906 -> 571 MB.

@@ -56,13 +56,19 @@ def flat_visits(visits: DataFrame, concepts: DataFrame) -> DataFrame:
     entries = visits.select("id", F.inline(dedup_observations(F.col("observations")))).join(
         asked, "concept_uuid", "left_semi")
     one = F.when(F.size("value_coded") == 1, F.get("value_coded", 0))
-    text, columns = F.coalesce("value_text", one), []
+    # Grouping sorts answers. Those of one file part can be very many, so they are shuffled first, each with
+    # only its question's number; a shuffled partition has a set size.
+    questions = list(GROWTH_QUESTIONS.values())
+    given = decoded_entries(entries, ["id"], concepts).select(
+        "id", F.array_position(F.lit(questions), F.col("concept_name")).alias("question"), "value_number",
+        F.coalesce("value_text", one).alias("text"))
+    columns = []
     for field in CHILD_GROWTH_MONITORING.fields:
         if field.name in GROWTH_QUESTIONS:
-            value = F.col("value_number") if field.dataType.typeName() == "decimal" else text
-            value = F.when(F.col("concept_name") == GROWTH_QUESTIONS[field.name], value)
+            value = F.col("value_number") if field.dataType.typeName() == "decimal" else F.col("text")
+            value = F.when(F.col("question") == questions.index(GROWTH_QUESTIONS[field.name]) + 1, value)
             columns.append(F.max(value).cast(field.dataType).alias(field.name))
-    answers = decoded_entries(entries, ["id"], concepts).groupBy("id").agg(*columns)
+    answers = given.repartition("id").groupBy("id").agg(*columns)
     return visits.join(answers, "id", "left").select(*CHILD_GROWTH_MONITORING.names)
 
 

@@ -7,7 +7,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from cohortflow.plans import nightly, quality
+from cohortflow.plans import followups, nightly, quality
+from cohortflow.sources.schemas import PROGRAM_ENCOUNTER
 from cohortflow.sources.tables import Tables
 from cohortflow.streaming import common
 
@@ -50,3 +51,21 @@ def test_single_growth_visits_are_flattened_without_shuffling_their_answers(spar
     t = Tables(spark, sf0001)
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", _plan(nightly.flat_visits(t.program_encounter, t.concept)))
     assert shuffled and not any("observations#" in columns for columns in shuffled)
+
+
+def test_growth_answers_are_grouped_once_shuffled(spark, sf0001):
+    t = Tables(spark, sf0001)
+    # Made-up visits without an id, a list, a known question or a readable answer, and one with two choices.
+    asked = {r["name"]: r["uuid"] for r in t.concept.collect()}
+    height, advice = asked["Height"], asked[followups.TREATMENT_ADVICE]
+    lists = [(None, [(height, '{"answer": 80}')]), (1, None), (2, [("unknown", '{"answer": 80}'), (None, None)]),
+             (3, [(height, "?"), (advice, None)]), (4, [(height, '{"answer": 80}'), (height, '{"answer": 81.5}')]),
+             (5, [(advice, f'{{"answer": ["{height}"]}}')]), (6, [(advice, f'{{"answer": ["{height}", "{advice}"]}}')])]
+    visits = spark.createDataFrame(
+        [tuple({"id": i, "observations": o}.get(c) for c in PROGRAM_ENCOUNTER.names) for i, o in lists], PROGRAM_ENCOUNTER)
+    flat = nightly.flat_visits(visits, t.concept)
+    assert {r["id"]: (r["height"] and float(r["height"]), r["treatment_advice"]) for r in flat.collect()} == {
+        None: (None, None), 1: (None, None), 2: (None, None), 3: (None, None), 4: (81.5, None), 5: (None, "Height"),
+        6: (None, None)}
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", _plan(flat))
+    assert any("question#" in columns for columns in shuffled) and not any("max#" in columns for columns in shuffled)
