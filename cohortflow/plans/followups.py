nightly_run: let the follow-up rules take along only the answers they read

Symptom: Proposing follow-up visits sorts and shuffles whole answer lists, so its tasks spill once visits are many.
Evidence: The rules read three or four questions, but copies of a visit were removed with all its answers. On 1.2 million visits a task of that step held 122 MB.
Fix: Visits keep only the answers to a rule's questions before copies are removed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1969 -> 2086 s, shuffle 3.65 -> 3.50 GB, spill 1.17 -> 0.00 GB, read 7.60 -> 7.60 GB, longest task 55 -> 53 s, peak JVM execution memory of a task 973 -> 472 MB; at 6 GB of input CPU 9896 -> 9412 s, shuffle 22.12 -> 21.45 GB, spill 9.35 -> 1.74 GB, read 45.56 -> 45.60 GB, longest task 108 -> 74 s, peak JVM execution memory of a task 1812 -> 1619 MB; with hot keys, at 1 GB of input CPU 1905 -> 1768 s, shuffle 5.11 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 6.22 -> 6.22 GB, longest task 45 -> 46 s, peak JVM execution memory of a task 906 -> 571 MB.

@@ -182,6 +182,11 @@ def triggers(encounters: DataFrame, enrolments: DataFrame, encounter_type: str,
                                     F.col("encounter_date_time"))).alias("M"))
 
 
+def asked_only(encounters: DataFrame, d: Questions) -> DataFrame:
+    """The visits with only their answers to ``d``: what a rule reads is all that need be shuffled."""
+    return encounters.withColumn("observations", d.asked(F.col("observations")))
+
+
 def _slot_flag(frame: DataFrame, slots: DataFrame, encounter_type: str, slot: Column,
                name: str) -> DataFrame:
     """Add boolean ``name``: the enrolment has a taken slot of the type at ``slot``."""
@@ -237,7 +242,7 @@ def antenatal_frame(encounters: DataFrame, enrolments: DataFrame, concepts: Data
     """Antenatal triggers with their gate, five risk flags, slot flags and branch conditions."""
     history = encounters if history is None else history
     d = Questions.from_frame(concepts, *ANTENATAL_QUESTIONS)
-    t = trigger_answer_flags(triggers(encounters, enrolments, ANC, previous, new), d)
+    t = trigger_answer_flags(triggers(asked_only(encounters, d), enrolments, ANC, previous, new), d)
     interv = latest_observation(history, enrolments, concepts, INTERVENTION_REQUIRED, d).select(
         "program_enrolment_id",
         flag(F.array_contains("value_coded", "Yes")).alias("intervention"))
@@ -321,7 +326,7 @@ def growth_frame(encounters: DataFrame, enrolments: DataFrame, individuals: Data
     """
     history = encounters if history is None else history
     d = Questions.from_frame(concepts, *GROWTH_QUESTIONS)
-    t = triggers(encounters, enrolments, GROWTH_MONITORING, previous, new)
+    t = triggers(asked_only(encounters, d), enrolments, GROWTH_MONITORING, previous, new)
     people = individuals.select(F.col("id").alias("enrolment_person"), "date_of_birth")
     t = t.join(people, "enrolment_person", "left")
     slots = day_slot_taken(history)

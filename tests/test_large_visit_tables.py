@@ -69,3 +69,14 @@ def test_growth_answers_are_grouped_once_shuffled(spark, sf0001):
         6: (None, None)}
     shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", _plan(flat))
     assert any("question#" in columns for columns in shuffled) and not any("max#" in columns for columns in shuffled)
+
+
+def test_rules_take_along_only_the_answers_they_read(spark, sf0001):
+    t = Tables(spark, sf0001)
+    names = {r["uuid"]: r["name"] for r in t.concept.collect()}
+    growth = followups.growth_frame(t.program_encounter, t.program_enrolment, t.individual, t.concept, None, None,
+                                    followups.AS_OF)
+    antenatal = followups.antenatal_frame(t.program_encounter, t.program_enrolment, t.concept, None, None)
+    for frame, questions in ((growth, followups.GROWTH_QUESTIONS), (antenatal, followups.ANTENATAL_QUESTIONS)):
+        found = frame.select(F.explode("observations.concept_uuid").alias("uuid")).distinct().collect()
+        assert found and {names[r["uuid"]] for r in found} <= set(questions)
