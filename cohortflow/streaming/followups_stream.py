@@ -136,13 +136,16 @@ def process_batch(spark: SparkSession, root: str, t: Tables, d: Questions,
     write_history(batch.select(*cols).withColumn("observations", d.asked(F.col("observations"))),
                   root, "history", batch_id, "program_enrolment_id")
     this = spark.read.parquet(f"{root}/history/batch_id={batch_id}")
-    oldest = this.groupBy("program_enrolment_id").agg(
-        F.min("last_modified_date_time").alias("_oldest"))
+    write_batch(this.groupBy("program_enrolment_id").agg(F.min("last_modified_date_time").alias("_oldest")),
+                root, "changed", batch_id)
+    oldest = spark.read.parquet(f"{root}/changed/batch_id={batch_id}")
     # Every fact a trigger needs belongs to its own enrolment, so only the history of the
-    # enrolments this batch touches is read back and de-duplicated, once for all facts.
-    write_batch(latest_versions(
-        read_history(spark, root, "history", oldest, "program_enrolment_id", batch_id), cols), root, "touched", batch_id)
-    history = spark.read.parquet(f"{root}/touched/batch_id={batch_id}")
+    # enrolments this batch touches is read back and de-duplicated, once for all facts. Most facts
+    # come from one type of visit and read only the folder of that type.
+    touched = f"{root}/touched/batch_id={batch_id}"
+    latest_versions(read_history(spark, root, "history", oldest, "program_enrolment_id", batch_id), cols) \
+        .write.mode("overwrite").partitionBy("encounter_type").parquet(touched)
+    history = spark.read.schema(PROGRAM_ENCOUNTER).parquet(touched)
     affected = history.join(oldest, "program_enrolment_id", "inner").filter(
         F.col("last_modified_date_time") >= F.col("_oldest")).drop("_oldest")
     enrolments = t.program_enrolment
