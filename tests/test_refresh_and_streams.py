@@ -87,20 +87,19 @@ def test_follow_up_stream_over_batches(spark, split_dir):
     assert ok, msg
 
 
-def test_follow_up_stream_reads_history_by_visit_type(spark, sf0001):
+def test_follow_up_stream_stores_the_enrolments_of_a_batch(spark, sf0001):
     names = [name for name in SOURCES if name != "program_encounter"]
     data, root = _split_copy(spark, sf0001, names, 1), tempfile.mkdtemp(prefix="fs-", dir="/tmp")
     visits = Tables(spark, sf0001).program_encounter
-    # Made-up copies of antenatal visits, of types that no rule knows or that are awkward as folder names.
+    # Made-up copies of antenatal visits, of types that no rule knows.
     odd = F.element_at(F.array(F.lit(None), F.lit(""), F.lit("a/b=c"), F.lit("007")), (F.col("id") % 4 + 1).cast("int"))
     more = visits.filter("encounter_type = 'ANC'").withColumns(
         {"encounter_type": odd, "id": -F.col("id"), "uuid": F.concat("uuid", F.lit("-odd"))})
     visits.unionByName(more).write.parquet(f"{data}/program_encounter.parquet")
     ok, msg = compare(stream_follow_ups(spark, data, root), data, params.render_sql(followups_sql.STREAM_FOLLOW_UPS_SQL))
     assert ok, msg
-    touched = spark.read.schema(SOURCES["program_encounter"]).parquet(f"{root}/touched/batch_id=0")
-    plan = touched.filter("encounter_type = 'ANC'")._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"PartitionFilters: \[[^\]]*encounter_type#\d+ = ANC", plan)
+    changed = spark.read.parquet(f"{root}/changed/batch_id=0")
+    assert changed.count() == visits.select("program_enrolment_id").distinct().count()
 
 
 def test_counts_and_validation_streams_over_batches(spark, split_dir):
